@@ -51,6 +51,7 @@ def parse_device_events(messages: DataFrame, text_col: str | None = None) -> Dat
         F.col("_p.body.city").alias("city"),
         F.col("_p.body.money").alias("money"),
         F.col("_p.body.phone").alias("phone"),
+        F.col("_p.body").isNotNull().alias("has_body"),
     )
 
 

@@ -9,6 +9,7 @@ from ..operators import profile
 from ..operators.messages import DEVICE_FIELDS, landed_events, parse_device_events
 from ..sinks.tables import PartitionCapExceeded, check_partition_cap, count_partitions, write_partitioned_table
 from ..sources import table_path
+from ..sources.synthetic import synthetic_events as make_synthetic_events
 from ..sources.topics import distinct_messages, read_topic_log, subscribe
 from ..streaming.ingest import DEFAULT_PARTITION_CAP, DeviceEventIngest
 from ..workspace import new_workspace
@@ -96,3 +97,14 @@ def top_users_by_messages(spark: SparkSession, data_dir: str, k: int = 20) -> Da
     """The users with the most landed events and their share of all landed rows."""
     return profile.top_by_count(landed_rows(spark, data_dir), "user", k)
 
+
+
+def synthetic_events(spark: SparkSession, data_dir: str, seed: int = 42, with_phone: bool = True) -> DataFrame:
+    """As many stand-in events as there are distinct device_events messages, each field a seeded hash.
+
+    Only the message count travels to the driver; the rows come from a
+    distributed ``range``.
+    """
+    log = read_topic_log(spark, table_path(data_dir, "topic_messages"))
+    n = distinct_messages(subscribe(log, ["device_events"])).count()
+    return make_synthetic_events(spark, n, seed, with_phone)

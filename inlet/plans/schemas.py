@@ -20,6 +20,7 @@ from ..operators.schema import leaf_paths, merge_paths_known_wins, merge_strict,
 from ..sources import table_path
 from ..sources.folders import folder_lines
 from ..sources.topics import distinct_messages, read_topic_log, subscribe
+from ..streaming.evolving import EvolvingIngest
 from ..workspace import new_workspace
 from .landing import device_events
 
@@ -208,3 +209,40 @@ def select_fields_in_schema_order(spark: SparkSession, data_dir: str, names: tup
     """The requested fields of landed events, in the dataset's own column order."""
     flat = landed_events(device_events(spark, data_dir)).select("ip", "hostname", "user", "city", "money", "phone")
     return select_fields(flat, set(names))
+
+
+def land_device_events_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land device events into a target that gains a column for each new body key."""
+    ws = new_workspace(spark, "evolving")
+    job = EvolvingIngest(spark, table_path(data_dir, "topic_messages"), ws)
+    job.run()
+    return job.landed().select("user", "money", "app_ver", "note", "city", "phone")
+
+
+def add_nullable_column(spark: SparkSession, data_dir: str, cut: str = "2026-03-12 00:00:00") -> DataFrame:
+    """Land early events, add a commented nullable app_ver column, then land the rest with app_ver."""
+    ws = new_workspace(spark, "addcol")
+    table = ws.table("landed")
+    spark.sql(f"CREATE TABLE {table} (user STRING, money DOUBLE, city STRING, phone STRING) USING parquet PARTITIONED BY (city, phone)")
+    events = landed_events(device_events(spark, data_dir))
+    app_ver = F.when(
+        F.schema_of_variant(F.try_variant_get(F.try_parse_json(F.regexp_replace("text", "^﻿", "")), "$.body.app_ver", "variant")) == "STRING",
+        F.try_variant_get(F.try_parse_json(F.regexp_replace("text", "^﻿", "")), "$.body.app_ver", "string"),
+    )
+    rows = events.select(
+        "msg_ts", "user", "money", app_ver.alias("app_ver"),
+        F.nullif("city", F.lit("")).alias("city"), F.nullif("phone", F.lit("")).alias("phone"),
+    )
+    early = F.unix_micros("msg_ts") < F.unix_micros(F.to_timestamp(F.lit(cut)))
+    insert_rows = rows.where(early).select("user", "money", "city", "phone")
+    insert_rows.hint("rebalance", "city", "phone").write.insertInto(table)
+    spark.sql(f"ALTER TABLE {table} ADD COLUMNS (app_ver STRING COMMENT 'client version')")
+    try:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS (app_ver STRING)")
+    except Exception:
+        pass
+    else:
+        raise AssertionError("adding an existing column must fail")
+    late = rows.where(~early).select("user", "money", "app_ver", "city", "phone")
+    late.hint("rebalance", "city", "phone").write.insertInto(table)
+    return spark.table(table).select("user", "money", "app_ver", "city", "phone")
