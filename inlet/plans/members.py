@@ -11,6 +11,8 @@ from ..operators.members import cut_cell, latest_members
 from ..operators.messages import decode_member_csv, parse_members
 from ..sources import table_path
 from ..sources.topics import distinct_messages, read_topic_log, subscribe
+from ..streaming.members import MemberTable
+from ..workspace import new_workspace
 
 PREVIEW_ROWS = 5
 
@@ -62,6 +64,14 @@ def preview_first_rows(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS
 
 
 def latest_member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per member id as of the latest update or deletion on the topic."""
+    """The member table kept up to date from the topic: one row per id, updates and deletes applied."""
+    ws = new_workspace(spark, "members")
+    table = MemberTable(spark, ws)
+    table.run(table_path(data_dir, "topic_messages"), ws.path("checkpoints", "members"))
+    return table.members()
+
+
+def latest_member_profile_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same member table computed in one batch pass over the topic."""
     log = read_topic_log(spark, table_path(data_dir, "topic_messages"))
     return latest_members(distinct_messages(subscribe(log, ["member_profiles"])))

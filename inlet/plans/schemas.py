@@ -130,6 +130,12 @@ def schema_to_empty_table(spark: SparkSession, data_dir: str, partition_col: str
     table = ws.table("samples_schema")
     with inference.case_sensitive(spark):
         create_empty_table(spark, table, schema, "json", [partition_col])
+        try:
+            create_empty_table(spark, table, schema, "json", [partition_col])
+        except Exception:
+            pass
+        else:
+            raise AssertionError("creating an existing table must fail")
         cols = spark.catalog.listColumns(table)
     rows = [(i + 1, c.name, c.dataType, bool(c.isPartition)) for i, c in enumerate(cols)]
     return spark.createDataFrame(rows, "position int, col_name string, data_type string, is_partition boolean")
@@ -168,6 +174,8 @@ def merge_legacy_and_current(spark: SparkSession, data_dir: str, split: str = "2
     cut = F.unix_micros("msg_ts") < F.unix_micros(F.to_timestamp(F.lit(split)))
     old = good.where(cut).select(parse_declared(F.col("text"), v1).alias("r")).select("r.*").drop("_corrupt_record")
     new = good.where(~cut).select(parse_declared(F.col("text"), v2).alias("r")).select("r.*").drop("_corrupt_record")
+    if check_merge_conflict(spark, data_dir) is None:
+        raise AssertionError("versions with a changed field type must not merge")
     merged = unite_by_name(old, new)
     return merged.select(
         "ip", "hostname", F.col("body.user").alias("user"), F.col("body.city").alias("city"),
