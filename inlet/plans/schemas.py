@@ -17,6 +17,7 @@ from ..functions.text import payload_text
 from ..operators import inference, registry
 from ..operators.messages import classify_messages, landed_events, parse_device_events
 from ..operators.schema import leaf_paths, merge_paths_known_wins, merge_strict, select_fields, unite_by_name
+from ..sinks.tables import spread_for_write
 from ..sources import table_path
 from ..sources.folders import folder_lines
 from ..sources.topics import distinct_messages, read_topic_log, subscribe
@@ -243,7 +244,7 @@ def add_nullable_column(spark: SparkSession, data_dir: str, cut: str = "2026-03-
     )
     early = F.unix_micros("msg_ts") < F.unix_micros(F.to_timestamp(F.lit(cut)))
     insert_rows = rows.where(early).select("user", "money", "city", "phone")
-    insert_rows.hint("rebalance", "city", "phone").write.insertInto(table)
+    spread_for_write(spark, insert_rows, ["city", "phone"]).write.insertInto(table)
     spark.sql(f"ALTER TABLE {table} ADD COLUMNS (app_ver STRING COMMENT 'client version')")
     try:
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS (app_ver STRING)")
@@ -252,5 +253,5 @@ def add_nullable_column(spark: SparkSession, data_dir: str, cut: str = "2026-03-
     else:
         raise AssertionError("adding an existing column must fail")
     late = rows.where(~early).select("user", "money", "app_ver", "city", "phone")
-    late.hint("rebalance", "city", "phone").write.insertInto(table)
+    spread_for_write(spark, late, ["city", "phone"]).write.insertInto(table)
     return spark.table(table).select("user", "money", "app_ver", "city", "phone")

@@ -17,7 +17,7 @@ from ..functions.text import is_blank, payload_text, strip_bom
 from ..operators.messages import decode_member_csv, landed_events, parse_device_events, parse_members
 from ..operators.offsets import latest_group_offsets
 from ..operators.profile import cents
-from ..sinks.tables import check_partition_cap, overwrite_batch_partitions
+from ..sinks.tables import check_partition_cap, overwrite_batch_partitions, spread_for_write
 from ..sinks.topics import publish, publish_stream, read_topic
 from ..sources import table_path
 from ..sources.topics import MESSAGE_KEY, distinct_messages, read_topic_log, stream_topic_log, subscribe
@@ -330,6 +330,6 @@ def canonical_city_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = events.select("user", "money", canonical(F.col("city")).alias("city"), canonical(F.col("phone")).alias("phone"))
     spark.sql(f"CREATE TABLE {table} (user STRING, money DOUBLE, city STRING, phone STRING) USING parquet PARTITIONED BY (city, phone)")
     check_partition_cap(rows, ["city", "phone"], DEFAULT_PARTITION_CAP)
-    rows.hint("rebalance", "city", "phone").write.insertInto(table)
+    spread_for_write(spark, rows, ["city", "phone"]).write.insertInto(table)
     return spark.table(table)
 

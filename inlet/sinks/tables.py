@@ -32,6 +32,18 @@ def check_partition_cap(rows: DataFrame, partition_cols: list[str], cap: int) ->
     return n
 
 
+def spread_for_write(spark: SparkSession, rows: DataFrame, parts: list[str]) -> DataFrame:
+    """Rebalance rows on the partition columns before a partitioned write.
+
+    Each partition's rows go to few tasks (few files per directory), while
+    adaptive execution still splits a hot partition across tasks. The
+    partition-count hint keeps small batches spread over the cluster's
+    parallelism instead of coalescing them into a single writing task.
+    """
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.hint("rebalance", n, *parts)
+
+
 def table_columns(spark: SparkSession, table: str) -> list[str]:
     return [f.name for f in spark.table(table).schema.fields]
 
@@ -51,7 +63,7 @@ def overwrite_batch_partitions(spark: SparkSession, rows: DataFrame, table: str)
     parts = partition_columns(spark, table)
     aligned = rows.select(*cols)
     if parts:
-        aligned = aligned.hint("rebalance", *parts)
+        aligned = spread_for_write(spark, aligned, parts)
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key, None)
     spark.conf.set(key, "dynamic")
@@ -83,7 +95,7 @@ def insert_by_name(spark: SparkSession, rows: DataFrame, table: str) -> None:
     )
     parts = partition_columns(spark, table)
     if parts:
-        aligned = aligned.hint("rebalance", *parts)
+        aligned = spread_for_write(spark, aligned, parts)
     aligned.write.insertInto(table)
 
 
@@ -92,7 +104,7 @@ def write_partitioned_table(
 ) -> None:
     """Save ``rows`` as a catalog table partitioned by ``partition_cols``."""
     (
-        rows.hint("rebalance", *partition_cols)
+        spread_for_write(rows.sparkSession, rows, partition_cols)
         .write.format(fmt)
         .mode(mode)
         .partitionBy(*partition_cols)
