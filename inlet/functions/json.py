@@ -9,7 +9,7 @@ ingest jobs rely on:
 * an object or array given for a STRING field becomes its compact JSON text;
 * a top-level array, a scalar or truncated text yields no fields and is flagged.
 
-``from_json`` is lenient in one place the ingest contract is not: a DECIMAL
+``from_json`` is lenient in one place the ingest rules are not: a DECIMAL
 field accepts quoted digits and rounds fractions. ``strict_whole_decimal``
 closes that gap for identifier fields.
 """

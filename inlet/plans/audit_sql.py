@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some audit jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what some audit jobs return.
 
 Each constant runs over the input tables registered as views under their
 names. The tests compare the Spark jobs with these statements.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the generated stand-in events."""
+"""Expected-result SQL (DuckDB dialect) for the generated stand-in events."""
 
 SYNTHETIC_EVENTS_SQL = """
 WITH n AS (

@@ -1,4 +1,4 @@
-"""Audit jobs against the reference SQL and against brute force over the tables."""
+"""Audit jobs against expected-result SQL and against brute force over the tables."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ LOG = ["topic_messages"]
         (landing.synthetic_events, landing_sql.SYNTHETIC_EVENTS_SQL, LOG),
     ],
 )
-def test_matches_reference_sql(spark, sf01, job, sql, tables):
+def test_matches_expected_sql(spark, sf01, job, sql, tables):
     got = job(spark, sf01).collect()
     want = duck(sql, sf01, tables)
     assert bag(got) == bag(want)
