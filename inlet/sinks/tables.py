@@ -44,6 +44,39 @@ def spread_for_write(spark: SparkSession, rows: DataFrame, parts: list[str]) ->
     return rows.hint("rebalance", n, *parts)
 
 
+ROWS_PER_FILE = 1_000_000
+
+
+def spread_by_size(
+    spark: SparkSession, rows: DataFrame, parts: list[str], rows_per_file: int = ROWS_PER_FILE, cap: int | None = None
+) -> DataFrame:
+    """Spread rows for a partitioned write without relying on adaptive execution.
+
+    Micro-batches run without adaptive execution, so a rebalance cannot split
+    a hot partition there. Instead, each partition value's row count sets its
+    number of writers: ``ceil(rows / rows_per_file)``. Rows are salted with a
+    hash of their columns within that count, so a partition holding a third
+    of the rows is written by several tasks while small partitions stay in
+    one file. The per-partition counts are as many rows as there are
+    partition values; with ``cap`` they are checked to be at most the cap
+    before they are broadcast.
+    """
+    counts = rows.groupBy(*parts).agg(F.count(F.lit(1)).alias("_rows"))
+    if cap is not None and counts.limit(cap + 1).count() > cap:
+        raise PartitionCapExceeded(f"write would create more than {cap} partitions of {parts}")
+    small = F.broadcast(counts) if cap is not None else counts
+    r, c = rows.alias("_r"), small.alias("_c")
+    cond = None
+    for p in parts:
+        eq = F.col(f"_r.{p}").eqNullSafe(F.col(f"_c.{p}"))
+        cond = eq if cond is None else cond & eq
+    writers = F.greatest(F.lit(1), F.ceil(F.col("_c._rows") / F.lit(rows_per_file))).cast("bigint")
+    salt = F.pmod(F.xxhash64(*[F.col(f"_r.{x}") for x in rows.columns]), writers)
+    salted = r.join(c, cond, "left").select(*[F.col(f"_r.{x}").alias(x) for x in rows.columns], salt.alias("_salt"))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return salted.repartition(n, *parts, "_salt").drop("_salt")
+
+
 def table_columns(spark: SparkSession, table: str) -> list[str]:
     return [f.name for f in spark.table(table).schema.fields]
 
@@ -52,18 +85,22 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
-def overwrite_batch_partitions(spark: SparkSession, rows: DataFrame, table: str) -> None:
+def overwrite_batch_partitions(
+    spark: SparkSession, rows: DataFrame, table: str, cap: int | None = None, rows_per_file: int = ROWS_PER_FILE
+) -> None:
     """Replace exactly the partitions present in ``rows`` (dynamic partition overwrite).
 
-    Rows are aligned to the table's columns by name. Before writing, rows are
-    rebalanced on the partition columns so each partition gets few files.
-    The overwrite mode is set on this session only for the statement.
+    Rows are aligned to the table's columns by name and spread by partition
+    size (see ``spread_by_size``), so each partition gets few files and a
+    hot one is split. With ``cap``, a write touching more partition values
+    is refused before anything is written. The overwrite mode is set on this
+    session only for the statement.
     """
     cols = table_columns(spark, table)
     parts = partition_columns(spark, table)
     aligned = rows.select(*cols)
     if parts:
-        aligned = spread_for_write(spark, aligned, parts)
+        aligned = spread_by_size(spark, aligned, parts, rows_per_file, cap)
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key, None)
     spark.conf.set(key, "dynamic")
