@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,6 +98,25 @@ def parse_members(messages: DataFrame) -> DataFrame:
     )
 
 
+def decode_messages(messages: DataFrame, decoder: Callable[[Column], Column] | None = None, schema: str | None = None) -> DataFrame:
+    """Decode payload text with a caller's decoder into the fields of its struct.
+
+    ``decoder`` maps the text column to a struct column (for instance a
+    ``from_csv`` call); without one, the text is parsed as JSON against
+    ``schema``. Empty and null payloads give no row.
+    """
+    if decoder is None:
+        if schema is None:
+            raise ValueError("a JSON decoder needs a schema")
+
+        def decoder(text: Column) -> Column:
+            return parse_declared(text, schema)
+
+    text = payload_text(F.col("msg_value"))
+    rows = messages.withColumn("text", text).where(F.col("text").isNotNull() & (F.col("text") != ""))
+    return rows.withColumn("_d", decoder(F.col("text"))).select(*messages.columns, "_d.*")
+
+
 def decode_member_csv(messages: DataFrame) -> DataFrame:
     """Member profiles sent as one CSV record ``name,id,address`` per message.
 
@@ -117,6 +138,7 @@ __all__ = [
     "LANDED_FIELDS",
     "classify_messages",
     "decode_member_csv",
+    "decode_messages",
     "landed_events",
     "parse_device_events",
     "parse_members",

@@ -113,12 +113,16 @@ def overwrite_batch_partitions(
             spark.conf.set(key, before)
 
 
-def insert_by_name(spark: SparkSession, rows: DataFrame, table: str) -> None:
+def insert_by_name(spark: SparkSession, rows: DataFrame, table: str, by_position: bool = False) -> None:
     """Append ``rows`` to ``table`` matching columns by name.
 
     A source column the table lacks is an error and nothing is written; a
-    table column the source lacks is filled with null.
+    table column the source lacks is filled with null. ``by_position``
+    appends positionally instead (the column counts must agree).
     """
+    if by_position:
+        rows.write.insertInto(table)
+        return
     target = spark.table(table).schema
     names = {f.name for f in target.fields}
     extra = [c for c in rows.columns if c not in names]

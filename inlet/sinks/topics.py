@@ -46,6 +46,14 @@ def publish_stream(rows: DataFrame, folder: str, topic: str, checkpoint: str, tr
     return msgs.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
+def console_stream(rows: DataFrame, checkpoint: str, num_rows: int = 10, trigger_seconds: int | None = None):
+    """Start printing the first ``num_rows`` records of every micro-batch to the console."""
+    writer = rows.writeStream.format("console").option("numRows", num_rows).option("truncate", "false")
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=f"{trigger_seconds} seconds") if trigger_seconds else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def read_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Read back a file-transport topic, with key and value as text."""
     df = spark.read.option("basePath", folder).parquet(folder)

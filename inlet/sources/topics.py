@@ -41,6 +41,37 @@ def stream_topic_log(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
+def stream_kafka_topics(
+    spark: SparkSession, bootstrap_servers: str, topics: str, options: dict[str, str] | None = None
+) -> DataFrame:
+    """A topic-log shaped stream from Kafka brokers (needs Spark's Kafka connector).
+
+    ``topics`` is a comma-separated list; repeated names are dropped. Columns
+    are renamed to the topic-log layout, so every operator here applies.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", ",".join(parse_topic_list(topics)))
+    )
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return kafka_to_log(reader.load())
+
+
+def kafka_to_log(records: DataFrame) -> DataFrame:
+    """Rename Kafka source columns to the topic-log layout."""
+    return records.select(
+        "topic",
+        F.col("partition").alias("part_no"),
+        F.col("offset").alias("msg_offset"),
+        F.col("key").alias("msg_key"),
+        F.col("value").alias("msg_value"),
+        F.col("timestamp").alias("msg_ts"),
+        F.col("timestampType").alias("ts_type"),
+    )
+
+
 def distinct_messages(log: DataFrame) -> DataFrame:
     """One row per message: rows repeated by a re-read collapse to one.
 
