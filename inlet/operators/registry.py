@@ -151,25 +151,45 @@ def _problems(node: Column, schema: StructType, prefix: str) -> tuple[list[Colum
     return mismatches, unknowns
 
 
-def validate_messages(messages: DataFrame, schema: StructType) -> DataFrame:
-    """Add ``problem`` and ``path``: the first problem of each message against ``schema``.
+def _check_columns(schema: StructType) -> tuple[Column, Column]:
+    """Sorted arrays of mismatching and of undeclared paths for a message parsed as ``_v``."""
+    mismatches, unknowns = _problems(F.col("_v"), schema, "")
+    return F.array_sort(F.flatten(F.array(*mismatches))), F.array_sort(F.flatten(F.array(*unknowns)))
 
-    not_object (null payload or not one JSON object) comes first, then
-    type_mismatch, then unknown_key; ``path`` is the smallest offending path.
-    """
+
+def _validate(messages: DataFrame, cases: list[tuple[Column, StructType]]) -> DataFrame:
     text = strip_bom(payload_text(F.col("msg_value")))
     df = messages.withColumn("_t", text).withColumn("_v", F.try_parse_json(F.col("_t")))
-    is_object = F.json_object_keys(F.col("_t")).isNotNull()
-    mismatches, unknowns = _problems(F.col("_v"), schema, "")
-    mism = F.array_sort(F.flatten(F.array(*mismatches)))
-    unk = F.array_sort(F.flatten(F.array(*unknowns)))
-    df = df.withColumn("_obj", F.coalesce(is_object, F.lit(False))).withColumn("_m", mism).withColumn("_u", unk)
+    is_object = F.coalesce(F.json_object_keys(F.col("_t")).isNotNull(), F.lit(False))
+    empty = F.array().cast("array<string>")
+    mism, unk = empty, empty
+    for condition, schema in reversed(cases):
+        m, u = _check_columns(schema)
+        mism = F.when(condition, m).otherwise(mism)
+        unk = F.when(condition, u).otherwise(unk)
+    df = df.withColumn("_obj", is_object).withColumn("_m", mism).withColumn("_u", unk)
     problem = (
         F.when(~F.col("_obj"), F.lit("not_object"))
         .when(F.size("_m") > 0, F.lit("type_mismatch"))
         .when(F.size("_u") > 0, F.lit("unknown_key"))
     )
     path = F.when(F.size("_m") > 0, F.col("_m")[0]).when(F.size("_u") > 0, F.col("_u")[0])
-    return df.withColumn("problem", problem).withColumn(
-        "path", F.when(F.col("_obj"), path)
-    ).drop("_t", "_v", "_obj", "_m", "_u")
+    return df.withColumn("problem", problem).withColumn("path", F.when(F.col("_obj"), path)).drop(
+        "_t", "_v", "_obj", "_m", "_u"
+    )
+
+
+def validate_messages_by_topic(messages: DataFrame, schemas: dict[str, StructType]) -> DataFrame:
+    """Add ``problem`` and ``path``: each message's first problem against its topic's schema.
+
+    not_object (null payload or not one JSON object) comes first, then
+    type_mismatch, then unknown_key; ``path`` is the smallest offending path
+    in code-point order. One pass: each message is parsed once as a VARIANT
+    and only its own topic's checks run (a CASE on the topic).
+    """
+    return _validate(messages, [(F.col("topic") == t, s) for t, s in schemas.items()])
+
+
+def validate_messages(messages: DataFrame, schema: StructType) -> DataFrame:
+    """Like ``validate_messages_by_topic``, with one schema for every message."""
+    return _validate(messages, [(F.lit(True), schema)])

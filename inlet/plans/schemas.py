@@ -62,18 +62,11 @@ def schema_version_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_against_registry(spark: SparkSession, data_dir: str, topics: tuple[str, ...] = ("device_events", "member_profiles", "ops_heartbeat")) -> DataFrame:
     """The first problem of each message against its topic's current schema."""
-    msgs = distinct_messages(_log(spark, data_dir))
-    parts = []
-    for topic in topics:
-        schema = registered_schema(spark, data_dir, topic)
-        if schema is None:
-            continue
-        checked = registry.validate_messages(msgs.where(F.col("topic") == topic), schema)
-        parts.append(checked.select("topic", "part_no", "msg_offset", "problem", "path"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    current = {t: registered_schema(spark, data_dir, t) for t in topics}
+    current = {t: s for t, s in current.items() if s is not None}
+    msgs = distinct_messages(subscribe(_log(spark, data_dir), list(current)))
+    checked = registry.validate_messages_by_topic(msgs, current)
+    return checked.select("topic", "part_no", "msg_offset", "problem", "path")
 
 
 def _device_texts(spark: SparkSession, data_dir: str) -> DataFrame:
