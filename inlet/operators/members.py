@@ -55,25 +55,32 @@ def fold_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+STATE_COLUMNS = ["id", "name", "address", "updated_at", "last_offset", "deleted", "n_updates"]
+
+
 def merge_member_state(state: DataFrame | None, batch_changes: DataFrame) -> DataFrame:
     """Fold a batch of changes into the member state (ids with their last change).
 
     The state keeps deleted ids too, as tombstones, so a later batch with an
-    older offset cannot resurrect them and counts keep adding up.
+    older offset cannot resurrect them and counts keep adding up. The merge
+    is a full outer join on id: when the state is stored bucketed by id, only
+    the batch's changes are shuffled to meet it.
     """
     folded = fold_changes(batch_changes)
     if state is None:
-        return folded
-    both = state.unionByName(folded)
-    last = F.max(F.struct("last_offset", "deleted", "name", "address", "updated_at"))
-    return both.groupBy("id").agg(last.alias("_w"), F.sum("n_updates").alias("n_updates")).select(
-        "id",
-        F.col("_w.name").alias("name"),
-        F.col("_w.address").alias("address"),
-        F.col("_w.updated_at").alias("updated_at"),
-        F.col("_w.last_offset").alias("last_offset"),
-        F.col("_w.deleted").alias("deleted"),
-        F.col("n_updates").cast("bigint").alias("n_updates"),
+        return folded.select(*STATE_COLUMNS)
+    s, c = state.alias("s"), folded.alias("c")
+    joined = s.join(c, F.col("s.id") == F.col("c.id"), "full_outer")
+    newer = F.col("c.id").isNotNull() & (F.col("s.id").isNull() | (F.col("c.last_offset") > F.col("s.last_offset")))
+
+    def pick(col: str) -> Column:
+        return F.when(newer, F.col(f"c.{col}")).otherwise(F.col(f"s.{col}")).alias(col)
+
+    n = (F.coalesce(F.col("s.n_updates"), F.lit(0)) + F.coalesce(F.col("c.n_updates"), F.lit(0))).cast("bigint")
+    return joined.select(
+        F.coalesce(F.col("s.id"), F.col("c.id")).alias("id"),
+        pick("name"), pick("address"), pick("updated_at"), pick("last_offset"), pick("deleted"),
+        n.alias("n_updates"),
     )
 
 

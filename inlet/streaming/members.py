@@ -45,8 +45,8 @@ class MemberTable:
         merged.write.mode("overwrite").bucketBy(self.buckets, "id").sortBy("id").saveAsTable(self.version_table(batch_id))
         spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").saveAsTable(self.pointer)
 
-    def run(self, source_path: str, checkpoint: str) -> None:
-        log = stream_topic_log(self.spark, source_path)
+    def run(self, source_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+        log = stream_topic_log(self.spark, source_path, max_files_per_trigger)
         run_available(distinct_messages(subscribe(log, ["member_profiles"])), checkpoint, self.apply_batch)
 
     def members(self) -> DataFrame:

@@ -65,3 +65,18 @@ def test_preview_cuts_cells(spark, sf01):
     rows = members.preview_first_rows(spark, sf01).collect()
     assert [r.rank for r in rows] == [1, 2, 3, 4, 5]
     assert all(len(r.id) == 20 and r.id.endswith("...") for r in rows if r.id)
+
+
+def test_member_table_over_many_batches(spark, sf01, tmp_path):
+    from inlet.streaming.members import MemberTable
+    from inlet.workspace import new_workspace
+
+    log = spark.read.parquet(f"{sf01}/topic_messages.parquet").where("topic = 'member_profiles'")
+    folder = str(tmp_path / "members_log")
+    # the same messages in several files, oldest offsets first, with a re-read file at the end
+    log.repartitionByRange(4, "msg_offset").write.parquet(folder)
+    log.limit(50).write.mode("append").parquet(folder)
+    ws = new_workspace(spark, "test_members")
+    table = MemberTable(spark, ws, buckets=4)
+    table.run(folder, ws.path("ck"), max_files_per_trigger=1)
+    assert bag(table.members().collect()) == bag(members.latest_member_profile_batch(spark, sf01).collect())
