@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,9 +14,17 @@ from tests.helpers import bag, text_of
 
 LOG = ["topic_messages"]
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 
 @pytest.mark.parametrize(
-    "job, sql, tables",
+    "job, sql, views",
     [
         (audit.dedup_reread_messages, audit_sql.DISTINCT_MESSAGES_SQL, LOG),
         (audit.latest_group_offsets, audit_sql.LATEST_GROUP_OFFSETS_SQL, ["consumer_offsets"]),
@@ -25,17 +34,17 @@ LOG = ["topic_messages"]
         (landing.synthetic_events, landing_sql.SYNTHETIC_EVENTS_SQL, LOG),
     ],
 )
-def test_matches_expected_sql(spark, sf01, job, sql, tables):
-    got = job(spark, sf01).collect()
-    want = duck(sql, sf01, tables)
+def test_matches_expected_sql(spark, tables, job, sql, views):
+    got = job(spark, tables).collect()
+    want = duck(sql, tables, views)
     assert bag(got) == bag(want)
 
 
-def test_late_messages_small_blocks(spark, sf01):
+def test_late_messages_small_blocks(spark, tables):
     from inlet.operators.offsets import late_messages
 
-    log = spark.read.parquet(f"{sf01}/topic_messages.parquet")
-    assert bag(late_messages(log, block_size=7).collect()) == bag(duck(audit_sql.LATE_MESSAGES_SQL, sf01, LOG))
+    log = spark.read.parquet(f"{tables}/topic_messages.parquet")
+    assert bag(late_messages(log, block_size=7).collect()) == bag(duck(audit_sql.LATE_MESSAGES_SQL, tables, LOG))
 
 
 def _distinct(tables_dir):
@@ -43,8 +52,8 @@ def _distinct(tables_dir):
     return list({(r["topic"], r["part_no"], r["msg_offset"]): r for r in rows}.values())
 
 
-def test_producer_retries_brute_force(spark, sf01):
-    msgs = [m for m in _distinct(sf01) if m["msg_value"]]
+def test_producer_retries_brute_force(spark, tables):
+    msgs = [m for m in _distinct(tables) if m["msg_value"]]
     by_part = collections.defaultdict(list)
     for m in msgs:
         by_part[(m["topic"], m["part_no"])].append(m)
@@ -63,14 +72,14 @@ def test_producer_retries_brute_force(spark, sf01):
                     o = max(cands, key=lambda x: x["msg_offset"])
                     delay = (m["msg_ts"] - o["msg_ts"]) // __import__("datetime").timedelta(milliseconds=1)
                     want.append((topic, part, m["msg_offset"], o["msg_offset"], delay))
-    assert bag(audit.producer_retry_duplicates(spark, sf01).collect()) == bag(want)
+    assert bag(audit.producer_retry_duplicates(spark, tables).collect()) == bag(want)
 
 
-def test_quarantine_brute_force(spark, sf01):
+def test_quarantine_brute_force(spark, tables):
     import json
 
     want = []
-    for m in _distinct(sf01):
+    for m in _distinct(tables):
         if m["topic"] not in ("device_events", "member_profiles"):
             continue
         t = text_of(m["msg_value"])
@@ -87,11 +96,11 @@ def test_quarantine_brute_force(spark, sf01):
                 reason = "malformed"
         if reason:
             want.append((m["topic"], m["part_no"], m["msg_offset"], t, reason))
-    assert bag(audit.quarantine_bad_messages(spark, sf01).collect()) == bag(want)
+    assert bag(audit.quarantine_bad_messages(spark, tables).collect()) == bag(want)
 
 
-def test_relanded_files_brute_force(spark, sf01):
-    rows = pq.read_table(f"{sf01}/landed_lines.parquet").to_pylist()
+def test_relanded_files_brute_force(spark, tables):
+    rows = pq.read_table(f"{tables}/landed_lines.parquet").to_pylist()
     landings = collections.defaultdict(dict)
     for r in rows:
         landings[(r["folder"], r["file_name"], r["file_ts"])][r["line_no"]] = r["line"]
@@ -103,4 +112,4 @@ def test_relanded_files_brute_force(spark, sf01):
         for (folder, content), g in groups.items()
         if len(g) > 1
     ]
-    assert bag(audit.relanded_file_report(spark, sf01).collect()) == bag(want)
+    assert bag(audit.relanded_file_report(spark, tables).collect()) == bag(want)

@@ -6,6 +6,7 @@ import collections
 import csv
 import io
 import json
+import os
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -15,15 +16,24 @@ from inlet.plans import audit, landing, members, streams
 from tests.helpers import as_double, as_object, as_string, bag, text_of
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
+
 @pytest.fixture(scope="module")
-def messages(sf01):
-    rows = pq.read_table(f"{sf01}/topic_messages.parquet").to_pylist()
+def messages(tables):
+    rows = pq.read_table(f"{tables}/topic_messages.parquet").to_pylist()
     return list({(r["topic"], r["part_no"], r["msg_offset"]): r for r in rows}.values())
 
 
 @pytest.fixture(scope="module")
-def lines(sf01):
-    return pq.read_table(f"{sf01}/landed_lines.parquet").to_pylist()
+def lines(tables):
+    return pq.read_table(f"{tables}/landed_lines.parquet").to_pylist()
 
 
 def kind(v):
@@ -48,21 +58,21 @@ def walk(obj, prefix=""):
             yield from walk(v, path + ".")
 
 
-def test_message_value_text(spark, sf01, messages):
+def test_message_value_text(spark, tables, messages):
     want = [(m["topic"], m["part_no"], m["msg_offset"], text_of(m["msg_value"])) for m in messages]
-    assert bag(audit.message_value_text(spark, sf01).collect()) == bag(want)
+    assert bag(audit.message_value_text(spark, tables).collect()) == bag(want)
 
 
-def test_subscribe_topics(spark, sf01, messages):
+def test_subscribe_topics(spark, tables, messages):
     want = [
         (m["topic"], m["part_no"], m["msg_offset"], text_of(m["msg_value"]))
         for m in messages
         if m["topic"] in ("device_events", "member_profiles_csv")
     ]
-    assert bag(audit.subscribe_topics(spark, sf01).collect()) == bag(want)
+    assert bag(audit.subscribe_topics(spark, tables).collect()) == bag(want)
 
 
-def test_flatten_device_events(spark, sf01, messages):
+def test_flatten_device_events(spark, tables, messages):
     want = []
     for m in messages:
         if m["topic"] != "device_events":
@@ -77,10 +87,10 @@ def test_flatten_device_events(spark, sf01, messages):
             m["part_no"], m["msg_offset"], m["msg_ts"], ip, as_string(o.get("hostname")),
             as_string(b.get("user")), as_string(b.get("city")), as_double(b.get("money")), as_string(b.get("phone")),
         ))
-    assert bag(landing.flatten_device_events(spark, sf01).collect()) == bag(want)
+    assert bag(landing.flatten_device_events(spark, tables).collect()) == bag(want)
 
 
-def test_field_presence_and_first_seen(spark, sf01, messages):
+def test_field_presence_and_first_seen(spark, tables, messages):
     stats = collections.defaultdict(lambda: [0, 0, set()])
     first = {}
     for m in messages:
@@ -101,9 +111,9 @@ def test_field_presence_and_first_seen(spark, sf01, messages):
                 f = first.get(path)
                 first[path] = [min(f[0], key), max(f[1], m["msg_ts"]), f[2] + 1] if f else [key, m["msg_ts"], 1]
     want = [(t, p, s[0], s[1], sorted(s[2])) for (t, p), s in stats.items()]
-    assert bag(audit.field_presence_profile(spark, sf01).collect()) == bag(want)
+    assert bag(audit.field_presence_profile(spark, tables).collect()) == bag(want)
     want_first = [(p, f[0][0], f[0][1], f[0][2], f[1], f[2]) for p, f in first.items()]
-    assert bag(audit.field_first_seen(spark, sf01).collect()) == bag(want_first)
+    assert bag(audit.field_first_seen(spark, tables).collect()) == bag(want_first)
 
 
 def _csv_decimal(s):
@@ -115,7 +125,7 @@ def _csv_decimal(s):
     return None
 
 
-def test_decode_csv_member_topic(spark, sf01, messages):
+def test_decode_csv_member_topic(spark, tables, messages):
     want = []
     for m in messages:
         if m["topic"] != "member_profiles_csv":
@@ -127,7 +137,7 @@ def test_decode_csv_member_topic(spark, sf01, messages):
         rec = (rec + [None, None, None])[:3]
         rec = [None if x == "" else x for x in rec]
         want.append((m["part_no"], m["msg_offset"], rec[0], _csv_decimal(rec[1]), rec[2]))
-    assert bag(members.decode_csv_member_topic(spark, sf01).collect()) == bag(want)
+    assert bag(members.decode_csv_member_topic(spark, tables).collect()) == bag(want)
 
 
 def _member(m):
@@ -150,17 +160,17 @@ def _member(m):
     return ("object", as_string(o.get("name")), idv, as_string(o.get("address")), not fits)
 
 
-def test_parse_declared_member_json(spark, sf01, messages):
+def test_parse_declared_member_json(spark, tables, messages):
     want = []
     for m in messages:
         if m["topic"] != "member_profiles":
             continue
         r = _member(m)
         want.append((m["part_no"], m["msg_offset"], *(r[1:] if r else (None, None, None, False))))
-    assert bag(members.parse_declared_member_json(spark, sf01).collect()) == bag(want)
+    assert bag(members.parse_declared_member_json(spark, tables).collect()) == bag(want)
 
 
-def test_stream_sql_view_and_member_topic(spark, sf01, messages):
+def test_stream_sql_view_and_member_topic(spark, tables, messages):
     groups = collections.defaultdict(lambda: [0, 0])
     selected = []
     for m in messages:
@@ -174,8 +184,8 @@ def test_stream_sql_view_and_member_topic(spark, sf01, messages):
         g[1] += r[2] is not None
         if r[3] == "hangzhou":
             selected.append((r[1], r[2], r[3]))
-    assert bag(streams.stream_sql_view(spark, sf01).collect()) == bag([(k, v[0], v[1]) for k, v in groups.items()])
-    got = streams.member_stream_to_topic(spark, sf01).collect()
+    assert bag(streams.stream_sql_view(spark, tables).collect()) == bag([(k, v[0], v[1]) for k, v in groups.items()])
+    got = streams.member_stream_to_topic(spark, tables).collect()
     assert bag([(r.name, r.user_id, r.city) for r in got]) == bag(selected)
     for r in got:
         doc = json.loads(r.value, parse_float=Decimal)
@@ -196,14 +206,14 @@ def _watched(lines, folder="inbox/device_events"):
     return out
 
 
-def test_watch_folder_and_bridge(spark, sf01, lines):
+def test_watch_folder_and_bridge(spark, tables, lines):
     watched = _watched(lines)
-    assert bag(streams.watch_folder_console(spark, sf01).collect()) == bag(watched)
+    assert bag(streams.watch_folder_console(spark, tables).collect()) == bag(watched)
     want = [(f"{n}#{no}", v) for n, no, v in watched if v.strip(" \t\r\n")]
-    assert bag(streams.lines_to_topic(spark, sf01).collect()) == bag(want)
+    assert bag(streams.lines_to_topic(spark, tables).collect()) == bag(want)
 
 
-def test_file_landing_to_table(spark, sf01, lines):
+def test_file_landing_to_table(spark, tables, lines):
     want = []
     for _, _, v in _watched(lines):
         t = v[1:] if v.startswith("﻿") else v
@@ -214,11 +224,11 @@ def test_file_landing_to_table(spark, sf01, lines):
             continue
         b = o.get("body") if isinstance(o.get("body"), dict) else {}
         want.append((as_string(b.get("user")), as_double(b.get("money")), as_string(b.get("city")) or None, as_string(b.get("phone")) or None))
-    assert bag(streams.file_landing_to_table(spark, sf01).collect()) == bag(want)
+    assert bag(streams.file_landing_to_table(spark, tables).collect()) == bag(want)
 
 
-def test_resume_from_group_offsets(spark, sf01, messages):
-    commits = pq.read_table(f"{sf01}/consumer_offsets.parquet").to_pylist()
+def test_resume_from_group_offsets(spark, tables, messages):
+    commits = pq.read_table(f"{tables}/consumer_offsets.parquet").to_pylist()
     latest = {}
     for c in {tuple(sorted(c.items())): c for c in commits}.values():
         if c["group_id"] != "landing-events" or c["topic"] != "device_events":
@@ -233,14 +243,14 @@ def test_resume_from_group_offsets(spark, sf01, messages):
         start = latest.get(m["part_no"], (None, -1))[1]
         if start < 0 or m["msg_offset"] >= start:
             want.append((m["part_no"], m["msg_offset"], text_of(m["msg_value"])))
-    assert bag(streams.resume_from_group_offsets(spark, sf01).collect()) == bag(want)
+    assert bag(streams.resume_from_group_offsets(spark, tables).collect()) == bag(want)
 
 
-def test_encode_round_trip(spark, sf01):
+def test_encode_round_trip(spark, tables):
     from pyspark.sql import functions as F
 
-    enc = streams.encode_events_json(spark, sf01)
-    flat = landing.flatten_device_events(spark, sf01)
+    enc = streams.encode_events_json(spark, tables)
+    flat = landing.flatten_device_events(spark, tables)
     back = enc.select("part_no", "msg_offset", "value", F.from_json("value", "ip BIGINT, hostname STRING, body STRUCT<user: STRING, city: STRING, money: DOUBLE, phone: STRING>").alias("r"))
     joined = back.join(flat, ["part_no", "msg_offset"])
     mism = joined.where(
@@ -253,22 +263,22 @@ def test_encode_round_trip(spark, sf01):
     assert enc.count() == flat.count()
 
 
-def test_approximations_within_bounds(spark, sf01):
+def test_approximations_within_bounds(spark, tables):
     from pyspark.sql import functions as F
 
-    rows = landing.landed_rows(spark, sf01)
+    rows = landing.landed_rows(spark, tables)
     exact_pairs = rows.select("city", "phone").distinct().count()
-    est = landing.approx_distinct_partitions(spark, sf01).first().estimate
+    est = landing.approx_distinct_partitions(spark, tables).first().estimate
     assert abs(est - exact_pairs) <= 0.05 * exact_pairs
-    events = landing.flatten_device_events(spark, sf01)
-    for r in landing.approx_field_cardinality(spark, sf01).collect():
+    events = landing.flatten_device_events(spark, tables)
+    for r in landing.approx_field_cardinality(spark, tables).collect():
         exact = events.where(F.col(r.field).isNotNull()).select(r.field).distinct().count()
         assert abs(r.estimate - exact) <= 0.05 * max(exact, 1), r.field
     money = collections.defaultdict(list)
     for r in rows.select("city", "money").collect():
         if r.money is not None:
             money[r.city].append(r.money)
-    for r in landing.approx_money_quantiles(spark, sf01).collect():
+    for r in landing.approx_money_quantiles(spark, tables).collect():
         vals = sorted(money.get(r.city, []))
         assert r.n == len(vals)
         for q, est in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
@@ -280,9 +290,9 @@ def test_approximations_within_bounds(spark, sf01):
             assert any(abs(i - q * len(vals)) <= 0.01 * len(vals) + 1 for i in ranks)
 
 
-def test_top_users(spark, sf01):
-    rows = landing.landed_rows(spark, sf01).collect()
+def test_top_users(spark, tables):
+    rows = landing.landed_rows(spark, tables).collect()
     counts = collections.Counter(r.user for r in rows if r.user is not None)
     top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
     want = [(i + 1, u, n, n / len(rows)) for i, (u, n) in enumerate(top)]
-    assert bag(landing.top_users_by_messages(spark, sf01).collect()) == bag(want)
+    assert bag(landing.top_users_by_messages(spark, tables).collect()) == bag(want)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import os
 from decimal import Decimal
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.types import (
     BooleanType, DecimalType, DoubleType, IntegerType, LongType, StringType, StructType,
 )
@@ -16,6 +18,15 @@ from tests.helpers import bag, text_of
 RANGES = {LongType: 2**63, IntegerType: 2**31}
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
+
 def fits(v, dt) -> bool:
     if v is None:
         return True
@@ -56,9 +67,9 @@ def problems(obj, schema: StructType, prefix=""):
     return mism, unknown
 
 
-def test_validate_against_registry(spark, sf01):
-    latest = {r.topic: StructType.fromDDL(r.schema_ddl) for r in schemas.registry_latest_schema(spark, sf01).collect()}
-    rows = pq.read_table(f"{sf01}/topic_messages.parquet").to_pylist()
+def test_validate_against_registry(spark, tables):
+    latest = {r.topic: StructType.fromDDL(r.schema_ddl) for r in schemas.registry_latest_schema(spark, tables).collect()}
+    rows = pq.read_table(f"{tables}/topic_messages.parquet").to_pylist()
     msgs = {(r["topic"], r["part_no"], r["msg_offset"]): r for r in rows}
     want = []
     for (topic, part, off), m in msgs.items():
@@ -82,4 +93,4 @@ def test_validate_against_registry(spark, sf01):
             want.append((topic, part, off, "unknown_key", min(unknown)))
         else:
             want.append((topic, part, off, None, None))
-    assert bag(schemas.validate_against_registry(spark, sf01).collect()) == bag(want)
+    assert bag(schemas.validate_against_registry(spark, tables).collect()) == bag(want)
