@@ -10,8 +10,6 @@ more than once, always with identical columns.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,16 +29,24 @@ def stream_topic_log(spark: SparkSession, path: str, max_files_per_trigger: int
     A single-file table is streamed from its folder with a file-name filter,
     because a file stream watches folders.
     """
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    batch = spark.read.parquet(path)
+    reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if os.path.isfile(path):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path) or "."
+    if is_single_file(batch, path):
+        name = path.rstrip("/").rsplit("/", 1)[-1]
+        reader = reader.option("pathGlobFilter", name)
+        path = path.rstrip("/")[: -len(name)] or "."
     return reader.parquet(path)
 
 
+def is_single_file(table: DataFrame, path: str) -> bool:
+    """Whether ``path`` names one data file rather than a folder of them (any file system)."""
+    files = table.inputFiles()
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name
+
+
 def stream_kafka_topics(
     spark: SparkSession, bootstrap_servers: str, topics: str, options: dict[str, str] | None = None
 ) -> DataFrame:
