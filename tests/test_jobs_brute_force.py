@@ -296,3 +296,30 @@ def test_top_users(spark, tables):
     top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
     want = [(i + 1, u, n, n / len(rows)) for i, (u, n) in enumerate(top)]
     assert bag(landing.top_users_by_messages(spark, tables).collect()) == bag(want)
+
+
+def test_quarantine_by_topic_day(spark, tables, messages):
+    totals = collections.Counter()
+    bad = collections.Counter()
+    for m in messages:
+        if m["topic"].endswith("_csv"):
+            continue
+        day = m["msg_ts"].date()
+        totals[(m["topic"], day)] += 1
+        t = text_of(m["msg_value"])
+        if t is None:
+            bad[(m["topic"], day, "null_payload")] += 1
+            continue
+        s = t[1:] if t.startswith("\ufeff") else t
+        if not s.strip(" \t\r\n"):
+            bad[(m["topic"], day, "empty")] += 1
+            continue
+        try:
+            o = json.loads(s)
+        except ValueError:
+            bad[(m["topic"], day, "malformed")] += 1
+            continue
+        if not isinstance(o, dict):
+            bad[(m["topic"], day, "not_object")] += 1
+    want = [(t, d, totals[(t, d)], r, n, n / totals[(t, d)]) for (t, d, r), n in bad.items()]
+    assert bag(audit.quarantine_by_topic_day(spark, tables).collect()) == bag(want)
