@@ -82,3 +82,14 @@ def test_partition_totals(spark, sf001):
 
             w[1] += n * int(Decimal(repr(money * 100)).quantize(Decimal(1), rounding=ROUND_HALF_UP))
     assert got == {k: tuple(v) for k, v in want.items()}
+
+
+def test_long_running_ingest(spark, sf001):
+    ws = new_workspace(spark, "test_start")
+    job = DeviceEventIngest(spark, f"{sf001}/topic_messages.parquet", ws, name="live")
+    query = job.start("1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(job.landed().collect()) == expected_landed(sf001)
