@@ -185,20 +185,39 @@ def producer_retries(log: DataFrame, window_seconds: int = 1) -> DataFrame:
 def relanded_files(landed: DataFrame) -> DataFrame:
     """Groups of landings of one folder with identical content (same lines, same numbers).
 
-    A landing's content is summarised by its line count and two independent
-    order-free 64-bit hash sums over ``(line_no, line)``; a file's lines are
-    never gathered into one row.
+    Landings are first grouped by a fingerprint: line count, total length and
+    two independent order-free 64-bit hash sums over ``(line_no, line)``. Each
+    landing of a candidate group is then verified line by line against the
+    group's first landing (a join on line number and text), so a reported
+    group holds only truly equal landings. A file's lines are never gathered
+    into one row, and no two landings are compared pairwise.
     """
     lines = landed.dropDuplicates(["folder", "file_name", "file_ts", "line_no"])
     h1 = F.xxhash64("line_no", "line").cast("decimal(38,0)")
     h2 = F.conv(F.substring(F.sha2(F.concat_ws("\u0000", F.col("line_no").cast("string"), F.col("line")), 256), 1, 15), 16, 10).cast("decimal(38,0)")
+    fp = ["n_lines", "_h1", "_h2", "_chars"]
     landings = lines.groupBy("folder", "file_name", "file_ts").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(h1).alias("_h1"),
         F.sum(h2).alias("_h2"),
         F.sum(F.length("line")).alias("_chars"),
     )
-    groups = landings.groupBy("folder", "n_lines", "_h1", "_h2", "_chars").agg(
+    reps = landings.groupBy("folder", *fp).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(F.struct("file_ts", "file_name")).alias("_rep")
+    ).where(F.col("_n") > 1)
+    candidates = landings.join(reps.drop("_n"), ["folder", *fp])
+    cand_lines = lines.join(
+        candidates.select("folder", "file_name", "file_ts", F.col("_rep.file_ts").alias("rep_ts"), F.col("_rep.file_name").alias("rep_name")),
+        ["folder", "file_name", "file_ts"],
+    )
+    rep_lines = lines.select(
+        "folder", F.col("file_name").alias("rep_name"), F.col("file_ts").alias("rep_ts"), "line_no", "line"
+    )
+    matched = cand_lines.join(rep_lines, ["folder", "rep_name", "rep_ts", "line_no", "line"]).groupBy(
+        "folder", "file_name", "file_ts"
+    ).agg(F.count(F.lit(1)).alias("_matched"))
+    verified = candidates.join(matched, ["folder", "file_name", "file_ts"]).where(F.col("_matched") == F.col("n_lines"))
+    groups = verified.groupBy("folder", *fp).agg(
         F.array_sort(F.collect_set("file_name")).alias("file_names"),
         F.count(F.lit(1)).alias("n_landings"),
         F.min("file_ts").alias("first_ts"),

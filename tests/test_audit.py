@@ -113,3 +113,25 @@ def test_relanded_files_brute_force(spark, tables):
         if len(g) > 1
     ]
     assert bag(audit.relanded_file_report(spark, tables).collect()) == bag(want)
+
+
+def test_relanded_files_on_built_landings(spark):
+    import datetime as dt
+
+    from inlet.operators.offsets import relanded_files
+
+    t = [dt.datetime(2026, 3, 2, h) for h in range(5)]
+    # made-up landings: a file, its copy, a later re-landing, a look-alike and a file with lines swapped
+    rows = []
+    for name, ts, lines in [
+        ("a.jsonl", t[0], ["x", "y"]),
+        ("a-copy.jsonl", t[1], ["x", "y"]),
+        ("a.jsonl", t[2], ["x", "y"]),
+        ("b.jsonl", t[3], ["x", "z"]),
+        ("c.jsonl", t[4], ["y", "x"]),
+    ]:
+        rows += [("in", name, i + 1, line, ts) for i, line in enumerate(lines)]
+    rows.append(("in", "a.jsonl", 1, "x", t[0]))
+    df = spark.createDataFrame(rows, "folder string, file_name string, line_no int, line string, file_ts timestamp")
+    got = [tuple(r) for r in relanded_files(df).collect()]
+    assert got == [("in", ["a-copy.jsonl", "a.jsonl"], 3, 2, t[0], t[2])]
