@@ -22,7 +22,13 @@ from ..sinks.topics import publish, publish_stream, read_topic
 from ..sources import table_path
 from ..sources.topics import MESSAGE_KEY, distinct_messages, read_topic_log, stream_topic_log, subscribe
 from ..streaming.ingest import DEFAULT_PARTITION_CAP, DeviceEventIngest
-from ..streaming.runner import batch_partition_writer, create_batch_table, run_available, snapshot_writer
+from ..streaming.runner import (
+    batch_partition_writer,
+    create_batch_table,
+    run_available,
+    snapshot_writer,
+    upsert_partitions_writer,
+)
 from ..streaming.watcher import FolderWatcher
 from ..workspace import new_workspace
 
@@ -35,8 +41,8 @@ PEOPLE_SQL = "SELECT address AS city, count(*) AS n, count(id) AS n_with_id FROM
 MEMBER_QUERY = "SELECT name, id AS user_id, address AS city FROM people WHERE address LIKE 'hangzhou'"
 
 
-def _topic_stream(spark: SparkSession, data_dir: str, topics: list[str]) -> DataFrame:
-    log = stream_topic_log(spark, table_path(data_dir, "topic_messages"))
+def _topic_stream(spark: SparkSession, data_dir: str, topics: list[str], max_files_per_trigger: int | None = None) -> DataFrame:
+    log = stream_topic_log(spark, table_path(data_dir, "topic_messages"), max_files_per_trigger)
     return distinct_messages(subscribe(log, topics))
 
 
@@ -81,23 +87,30 @@ def _hour(ts: str) -> F.Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
 
 
-def _landed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = landed_events(parse_device_events(_topic_stream(spark, data_dir, ["device_events"])))
+def _landed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    events = landed_events(parse_device_events(_topic_stream(spark, data_dir, ["device_events"], max_files_per_trigger)))
     return events.select("msg_ts", "user", "money", F.nullif("city", F.lit("")).alias("city"))
 
 
-def city_money_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_money_by_hour(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Money per city and hour of create time, kept up to date over the stream, nothing dropped.
 
-    The stream keeps one state row per (hour, city, user); users are counted
-    from it afterwards, because distinct counts are not incremental.
+    The stream keeps one state row per (hour, city, user) and emits the groups
+    each batch changed (update mode); they replace their rows in a table
+    partitioned by hour, so a batch rewrites only the hours it touched. Users
+    are counted from that table, because distinct counts are not incremental.
     """
     ws = new_workspace(spark, "hourly")
     table = ws.table("city_user_hour")
-    per_user = _landed_stream(spark, data_dir).groupBy(_hour("msg_ts").alias("hour"), "city", "user").agg(
+    spark.sql(
+        f"CREATE TABLE {table} (city STRING, user STRING, n BIGINT, c BIGINT, hour TIMESTAMP) "
+        "USING parquet PARTITIONED BY (hour)"
+    )
+    per_user = _landed_stream(spark, data_dir, max_files_per_trigger).groupBy(_hour("msg_ts").alias("hour"), "city", "user").agg(
         F.count(F.lit(1)).alias("n"), F.sum(cents(F.col("money"))).alias("c")
     )
-    run_available(per_user, ws.path("checkpoints", "hourly"), snapshot_writer(table), output_mode="complete")
+    writer = upsert_partitions_writer(table, ["hour", "city", "user"], "hour")
+    run_available(per_user, ws.path("checkpoints", "hourly"), writer, output_mode="update")
     return spark.table(table).groupBy("hour", "city").agg(
         F.sum("n").cast("bigint").alias("n_messages"),
         F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("cents"),
