@@ -97,19 +97,21 @@ def city_money_by_hour(spark: SparkSession, data_dir: str, max_files_per_trigger
 
     The stream keeps one state row per (hour, city, user) and emits the groups
     each batch changed (update mode); they replace their rows in a table
-    partitioned by hour, so a batch rewrites only the hours it touched. Users
+    partitioned by day, so a batch rewrites only the days it touched. Users
     are counted from that table, because distinct counts are not incremental.
     """
     ws = new_workspace(spark, "hourly")
     table = ws.table("city_user_hour")
     spark.sql(
-        f"CREATE TABLE {table} (city STRING, user STRING, n BIGINT, c BIGINT, hour TIMESTAMP) "
-        "USING parquet PARTITIONED BY (hour)"
+        f"CREATE TABLE {table} (hour TIMESTAMP, city STRING, user STRING, n BIGINT, c BIGINT, day DATE) "
+        "USING parquet PARTITIONED BY (day)"
     )
-    per_user = _landed_stream(spark, data_dir, max_files_per_trigger).groupBy(_hour("msg_ts").alias("hour"), "city", "user").agg(
+    events = _landed_stream(spark, data_dir, max_files_per_trigger)
+    day = F.date_from_unix_date(F.floor(F.unix_micros("msg_ts") / F.lit(86_400_000_000)).cast("int"))
+    per_user = events.groupBy(day.alias("day"), _hour("msg_ts").alias("hour"), "city", "user").agg(
         F.count(F.lit(1)).alias("n"), F.sum(cents(F.col("money"))).alias("c")
     )
-    writer = upsert_partitions_writer(table, ["hour", "city", "user"], "hour")
+    writer = upsert_partitions_writer(table, ["day", "hour", "city", "user"], "day")
     run_available(per_user, ws.path("checkpoints", "hourly"), writer, output_mode="update")
     return spark.table(table).groupBy("hour", "city").agg(
         F.sum("n").cast("bigint").alias("n_messages"),
@@ -119,22 +121,31 @@ def city_money_by_hour(spark: SparkSession, data_dir: str, max_files_per_trigger
 
 
 def city_money_by_hour_watermarked(spark: SparkSession, data_dir: str, delay: str = "2 hours") -> DataFrame:
-    """Hourly city totals finalised by an event-time watermark; messages later than ``delay`` are dropped."""
+    """Hourly city totals finalised by an event-time watermark; messages later than ``delay`` are dropped.
+
+    Two chained windowed aggregations in append mode: per (hour, city, user),
+    then per (hour, city) over the first one's window time, so users are
+    counted exactly. An hour is written once the watermark passes its end.
+    """
     ws = new_workspace(spark, "hourlywm")
     table = ws.table("city_hour_final")
     create_batch_table(spark, table, "hour TIMESTAMP, city STRING, n_messages BIGINT, cents BIGINT, n_users BIGINT")
-    agg = (
+    per_user = (
         _landed_stream(spark, data_dir)
         .withWatermark("msg_ts", delay)
-        .groupBy(F.window("msg_ts", "1 hour").alias("w"), "city")
+        .groupBy(F.window("msg_ts", "1 hour").alias("w"), "city", "user")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(cents(F.col("money"))).alias("c"))
+    )
+    per_city = (
+        per_user.groupBy(F.window(F.window_time("w"), "1 hour").alias("h"), "city")
         .agg(
-            F.count(F.lit(1)).alias("n_messages"),
-            F.coalesce(F.sum(cents(F.col("money"))), F.lit(0)).cast("bigint").alias("cents"),
-            F.approx_count_distinct("user").alias("n_users"),
+            F.sum("n").cast("bigint").alias("n_messages"),
+            F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("cents"),
+            F.count("user").alias("n_users"),
         )
-        .select(F.col("w.start").alias("hour"), "city", "n_messages", "cents", "n_users")
+        .select(F.col("h.start").alias("hour"), "city", "n_messages", "cents", "n_users")
     )
-    run_available(agg, ws.path("checkpoints", "hourlywm"), batch_partition_writer(table))
+    run_available(per_city, ws.path("checkpoints", "hourlywm"), batch_partition_writer(table))
     return spark.table(table).drop("micro_batch")
 
 
