@@ -147,7 +147,7 @@ def cumulative_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame
     day = F.date_from_unix_date(F.floor(F.unix_micros("msg_ts") / F.lit(86_400_000_000)).cast("int"))
     staged = ws.path("by_day")
     line = F.regexp_replace(F.regexp_replace(F.col("text"), "^﻿", ""), r"[\r\n]", " ")
-    objs.select(line.alias("value"), day.alias("day")).write.partitionBy("day").mode("overwrite").text(staged)
+    objs.select(line.alias("value"), day.alias("day")).write.partitionBy("day").mode("errorifexists").text(staged)
     days = sorted(r[0] for r in spark.read.text(staged).select("day").distinct().collect())
     known: dict[str, str] = {}
     rows = []
@@ -196,7 +196,10 @@ def parse_with_table_schema(spark: SparkSession, data_dir: str, version: int = 3
     schema = table_schema(spark, table)
     msgs = distinct_messages(subscribe(_log(spark, data_dir), ["device_events"]))
     if schema is None:
-        return spark.createDataFrame([], "part_no int, msg_offset bigint")
+        return spark.createDataFrame(
+            [], "part_no int, msg_offset bigint, ip bigint, hostname string, user string, city string, "
+            "money double, phone string, app_ver string, trace_id string",
+        )
     text = payload_text(F.col("msg_value"))
     parsed = msgs.withColumn("text", text).withColumn("r", parse_declared(F.col("text"), schema))
     objs = classify_messages(parsed.drop("text")).where(F.col("reason").isNull())
