@@ -82,12 +82,15 @@ def infer_json_column_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.schema_frame(spark, schema)
 
 
-def sampled_schema_inference(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
-    """The device_events schema inferred from a random fraction of the payloads."""
+def sampled_schema_inference(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int | None = None) -> DataFrame:
+    """The device_events schema inferred from a random fraction of the payloads.
+
+    The sample is drawn before staging, so only that fraction of the texts
+    is copied and read by the inference.
+    """
     ws = new_workspace(spark, "sampled")
-    schema = inference.infer_json_column(
-        _device_texts(spark, data_dir), F.col("text"), ws.path("texts"), sampling_ratio=fraction
-    )
+    sample = _device_texts(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    schema = inference.infer_json_column(sample, F.col("text"), ws.path("texts"))
     return inference.schema_frame(spark, schema)
 
 
