@@ -93,3 +93,15 @@ def test_long_running_ingest(spark, sf001):
     finally:
         query.stop()
     assert bag(job.landed().collect()) == expected_landed(sf001)
+
+
+def test_cap_refuses_the_batch_and_writes_nothing(spark, sf001):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    ws = new_workspace(spark, "test_cap")
+    job = DeviceEventIngest(spark, f"{sf001}/topic_messages.parquet", ws, name="capped", partition_cap=5)
+    with pytest.raises(StreamingQueryException):
+        job.run()
+    assert job.landed().count() == 0
+    assert ("refused" in {state for _, state in job.attempts})

@@ -150,3 +150,17 @@ def test_spread_batch_partitions_keeps_rows(spark, sf01):
     want = [(r.part_no, r.msg_offset, r.value) for r in streams.stream_dedup_messages(spark, sf01).where("topic = 'device_events'").collect()]
     assert bag(got) == bag(want)
     assert collections.Counter((r.part_no, r.msg_offset) for r in got).most_common(1)[0][1] == 1
+
+
+def test_evolving_batch_replay_changes_nothing(spark, sf001):
+    from inlet.sources.topics import distinct_messages, subscribe
+    from inlet.streaming.evolving import EvolvingIngest
+    from inlet.workspace import new_workspace
+
+    ws = new_workspace(spark, "test_evolving_replay")
+    job = EvolvingIngest(spark, f"{sf001}/topic_messages.parquet", ws, name="replay")
+    batch = distinct_messages(subscribe(spark.read.parquet(f"{sf001}/topic_messages.parquet"), ["device_events"]))
+    job.land_batch(batch, 0)
+    first = bag(job.landed().collect())
+    job.land_batch(batch, 0)
+    assert bag(job.landed().collect()) == first
