@@ -105,3 +105,27 @@ def test_cap_refuses_the_batch_and_writes_nothing(spark, sf001):
         job.run()
     assert job.landed().count() == 0
     assert ("refused" in {state for _, state in job.attempts})
+
+
+def test_failures_before_and_after_the_target_write_are_retried(spark, sf001, tmp_path):
+    log = spark.read.parquet(f"{sf001}/topic_messages.parquet")
+    folder = str(tmp_path / "log")
+    log.repartitionByRange(4, "msg_offset").write.parquet(folder)
+    fired = set()
+
+    def once(where):
+        def fail(batch_id):
+            if batch_id == 1 and where not in fired:
+                fired.add(where)
+                raise RuntimeError(f"injected failure {where}")
+        return fail
+
+    ws = new_workspace(spark, "test_faults")
+    job = DeviceEventIngest(
+        spark, folder, ws, name="faults", max_files_per_trigger=1, retry_delay_s=0.1,
+        fault=once("before"), fault_after_write=once("after"),
+    )
+    job.run()
+    assert fired == {"before", "after"}
+    assert [s for b, s in job.attempts if b == 1] == ["failed", "failed", "ok"]
+    assert bag(job.landed().collect()) == expected_landed(sf001)
