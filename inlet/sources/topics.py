@@ -82,7 +82,9 @@ def distinct_messages(log: DataFrame) -> DataFrame:
     """One row per message: rows repeated by a re-read collapse to one.
 
     Copies of a message are equal in every column, so any copy will do. The
-    shuffle is on the full message key, which spreads even a hot partition.
+    shuffle is on the full message key, which spreads even a hot partition,
+    and columns no later step uses are pruned from the scan. A stream keeps
+    only the keys it has seen in its state.
     """
     return log.dropDuplicates(MESSAGE_KEY)
 
