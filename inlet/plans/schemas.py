@@ -60,10 +60,16 @@ def schema_version_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.version_compat(spark, _registry(spark, data_dir))
 
 
+def current_schemas(spark: SparkSession, data_dir: str, topics: list[str]) -> dict[str, StructType]:
+    """The current registered schema of each named topic, from one read of the registry."""
+    latest = registry.latest_schemas(_registry(spark, data_dir)).where(F.col("topic").isin(topics))
+    return {r.topic: StructType.fromDDL(r.schema_ddl) for r in latest.select("topic", "schema_ddl").collect()}
+
+
 def validate_against_registry(spark: SparkSession, data_dir: str, topics: tuple[str, ...] = ("device_events", "member_profiles", "ops_heartbeat")) -> DataFrame:
     """The first problem of each message against its topic's current schema."""
-    current = {t: registered_schema(spark, data_dir, t) for t in topics}
-    current = {t: s for t, s in current.items() if s is not None}
+    found = current_schemas(spark, data_dir, list(topics))
+    current = {t: found[t] for t in topics if t in found}
     msgs = distinct_messages(subscribe(_log(spark, data_dir), list(current)))
     checked = registry.validate_messages_by_topic(msgs, current)
     return checked.select("topic", "part_no", "msg_offset", "problem", "path")
