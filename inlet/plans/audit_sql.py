@@ -60,3 +60,32 @@ SELECT topic, part_no, msg_offset, msg_ts, max_prior_ts,
        (epoch_us(max_prior_ts) - epoch_us(msg_ts)) / 1e6 AS lateness_seconds
 FROM w WHERE (epoch_us(max_prior_ts) - epoch_us(msg_ts)) / 1e6 > 60
 """
+
+PRODUCER_RETRIES_SQL = """
+WITH m AS (
+  SELECT DISTINCT topic, part_no, msg_offset, msg_key, msg_value, msg_ts FROM topic_messages
+  WHERE msg_value IS NOT NULL AND octet_length(msg_value) > 0),
+p AS (
+  SELECT a.topic, a.part_no, a.msg_offset, max(b.msg_offset) AS original_offset
+  FROM m a JOIN m b
+    ON a.topic = b.topic AND a.part_no = b.part_no AND a.msg_value = b.msg_value
+   AND a.msg_key IS NOT DISTINCT FROM b.msg_key AND b.msg_offset < a.msg_offset
+   AND abs(epoch_us(a.msg_ts) - epoch_us(b.msg_ts)) <= 1000000
+  GROUP BY a.topic, a.part_no, a.msg_offset)
+SELECT p.topic, p.part_no, p.msg_offset, p.original_offset,
+       CAST(floor((epoch_us(a.msg_ts) - epoch_us(b.msg_ts)) / 1000) AS BIGINT) AS delay_ms
+FROM p
+JOIN m a ON a.topic = p.topic AND a.part_no = p.part_no AND a.msg_offset = p.msg_offset
+JOIN m b ON b.topic = p.topic AND b.part_no = p.part_no AND b.msg_offset = p.original_offset
+"""
+
+RELANDED_FILES_SQL = """
+WITH l AS (SELECT DISTINCT folder, file_name, file_ts, line_no, line FROM landed_lines),
+c AS (
+  SELECT folder, file_name, file_ts, count(*) AS n_lines,
+         list(struct_pack(n := line_no, t := line) ORDER BY line_no) AS content
+  FROM l GROUP BY folder, file_name, file_ts)
+SELECT folder, list_sort(list_distinct(list(file_name))) AS file_names, count(*) AS n_landings,
+       any_value(n_lines) AS n_lines, min(file_ts) AS first_ts, max(file_ts) AS last_ts
+FROM c GROUP BY folder, content HAVING count(*) > 1
+"""

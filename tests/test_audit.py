@@ -31,6 +31,8 @@ def tables(request, data_root):
         (audit.consumer_lag, audit_sql.CONSUMER_LAG_SQL, ["consumer_offsets", "topic_messages"]),
         (audit.offset_gap_audit, audit_sql.OFFSET_GAP_AUDIT_SQL, LOG),
         (audit.late_message_report, audit_sql.LATE_MESSAGES_SQL, LOG),
+        (audit.producer_retry_duplicates, audit_sql.PRODUCER_RETRIES_SQL, LOG),
+        (audit.relanded_file_report, audit_sql.RELANDED_FILES_SQL, ["landed_lines"]),
         (landing.synthetic_events, landing_sql.SYNTHETIC_EVENTS_SQL, LOG),
     ],
 )
