@@ -38,6 +38,35 @@ def latest_group_offsets(commits: DataFrame) -> DataFrame:
     )
 
 
+def offset_rewinds(commits: DataFrame) -> DataFrame:
+    """Commits that move a group's position backwards in a partition.
+
+    Commits of one (group, topic, partition) are ordered by time (then
+    offset); a rewind is a commit below the previous one. The window holds
+    one partition's commits, which grow with commit frequency, not with data.
+    """
+    w = Window.partitionBy(*GROUP_KEY).orderBy("committed_at", "committed_offset")
+    ordered = commits.select(*GROUP_KEY, "committed_at", "committed_offset").distinct()
+    ordered = ordered.withColumn("previous_offset", F.lag("committed_offset").over(w)).withColumn(
+        "previous_at", F.lag("committed_at").over(w)
+    )
+    return ordered.where(F.col("committed_offset") < F.col("previous_offset")).select(
+        *GROUP_KEY, "committed_at", "committed_offset", "previous_at", "previous_offset",
+        (F.col("previous_offset") - F.col("committed_offset")).alias("rewound_by"),
+    )
+
+
+def stalled_groups(commits: DataFrame, log: DataFrame, max_silence_hours: float = 24.0) -> DataFrame:
+    """Consumer groups whose last commit on a topic lies far behind the topic's newest message."""
+    last_commit = commits.groupBy("group_id", "topic").agg(F.max("committed_at").alias("last_commit_at"))
+    newest = log.groupBy("topic").agg(F.max("msg_ts").alias("newest_msg_ts"))
+    hours = (F.unix_micros("newest_msg_ts") - F.unix_micros("last_commit_at")) / F.lit(3_600_000_000.0)
+    return last_commit.join(newest, "topic", "left").select(
+        "group_id", "topic", "last_commit_at", "newest_msg_ts", hours.alias("hours_behind"),
+        F.coalesce(hours > F.lit(max_silence_hours), F.lit(False)).alias("stalled"),
+    )
+
+
 def partition_bounds(log: DataFrame) -> DataFrame:
     """Smallest offset and one past the largest, per topic partition."""
     return log.groupBy(*PART_KEY).agg(

@@ -323,3 +323,30 @@ def test_quarantine_by_topic_day(spark, tables, messages):
             bad[(m["topic"], day, "not_object")] += 1
     want = [(t, d, totals[(t, d)], r, n, n / totals[(t, d)]) for (t, d, r), n in bad.items()]
     assert bag(audit.quarantine_by_topic_day(spark, tables).collect()) == bag(want)
+
+
+def test_offset_rewinds_and_stalls(spark, tables, messages):
+    commits = pq.read_table(f"{tables}/consumer_offsets.parquet").to_pylist()
+    rows = {(c["group_id"], c["topic"], c["part_no"], c["committed_at"], c["committed_offset"]) for c in commits}
+    by_part = collections.defaultdict(list)
+    for g, t, p, at, off in rows:
+        by_part[(g, t, p)].append((at, off))
+    want = []
+    for (g, t, p), cs in by_part.items():
+        cs.sort()
+        for (pat, poff), (at, off) in zip(cs, cs[1:]):
+            if off < poff:
+                want.append((g, t, p, at, off, pat, poff, poff - off))
+    assert bag(audit.offset_rewinds(spark, tables).collect()) == bag(want)
+    newest = {}
+    for m in messages:
+        newest[m["topic"]] = max(newest.get(m["topic"], m["msg_ts"]), m["msg_ts"])
+    last = {}
+    for g, t, p, at, off in rows:
+        last[(g, t)] = max(last.get((g, t), at), at)
+    want_stall = []
+    for (g, t), at in last.items():
+        n = newest.get(t)
+        hours = None if n is None else (n - at).total_seconds() / 3600
+        want_stall.append((g, t, at, n, hours, bool(hours is not None and hours > 24)))
+    assert bag(audit.stalled_consumer_groups(spark, tables).collect()) == bag(want_stall)
