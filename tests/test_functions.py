@@ -13,12 +13,14 @@ from inlet.operators.messages import parse_members, quarantine_reason
 
 
 def test_payload_text_replaces_each_bad_byte(spark):
+    # made-up payloads for the test, with deliberately invalid UTF-8 bytes
     df = spark.createDataFrame([(b"ab\xff\xfecd",), (b"\xef\xbb\xbf{}",), (None,), (b"",)], "v binary")
     got = [r[0] for r in df.select(payload_text(F.col("v"))).collect()]
     assert got == ["ab��cd", "﻿{}", None, ""]
 
 
 def test_json_shape_and_reason(spark):
+    # made-up payloads for the test, some deliberately malformed
     rows = [
         (b'{"a":1}',), (b"\xef\xbb\xbf{\"a\":1}",), (b"[{\"a\":1}]",), (b'{"a":',), (b"",), (b"  \n",),
         (None,), (b"123",), (b'"text"',), (b"{}",),
@@ -32,6 +34,7 @@ def test_json_shape_and_reason(spark):
 
 
 def test_declared_parse_nulls_only_the_bad_field(spark):
+    # a made-up event for the test
     text = '{"ip":"10.0.0.1","hostname":{"a": 1},"body":{"user":"u","money":"7.5","city":"x","phone":null},"zz":1}'
     df = spark.createDataFrame([(text,)], "t string")
     r = df.select(parse_declared(F.col("t"), DEVICE_EVENT_DDL).alias("p")).first().p

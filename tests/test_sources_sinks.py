@@ -20,6 +20,7 @@ def test_topic_list_parsing():
 
 def test_kafka_records_map_to_log_layout(spark):
     ts = dt.datetime(2026, 3, 2, 1, 2, 3)
+    # a made-up broker record for the test
     records = spark.createDataFrame(
         [(b"k", b'{"x":1}', "t1", 3, 10, ts, 0)],
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int",
@@ -30,6 +31,7 @@ def test_kafka_records_map_to_log_layout(spark):
 
 
 def test_decode_with_a_callers_decoder(spark):
+    # made-up CSV payloads for the test
     msgs = spark.createDataFrame([(b"a,1,x",), (b"",), (None,)], "msg_value binary")
     rows = decode_messages(msgs, lambda t: decode_csv(t, ["name", "id", "address"])).collect()
     assert [(r.name, r.id, r.address) for r in rows] == [("a", "1", "x")]
