@@ -89,3 +89,24 @@ SELECT folder, list_sort(list_distinct(list(file_name))) AS file_names, count(*)
        any_value(n_lines) AS n_lines, min(file_ts) AS first_ts, max(file_ts) AS last_ts
 FROM c GROUP BY folder, content HAVING count(*) > 1
 """
+
+OFFSET_REWINDS_SQL = """
+WITH d AS (SELECT DISTINCT group_id, topic, part_no, committed_at, committed_offset FROM consumer_offsets),
+w AS (
+  SELECT *,
+         lag(committed_offset) OVER (PARTITION BY group_id, topic, part_no ORDER BY committed_at, committed_offset) AS previous_offset,
+         lag(committed_at) OVER (PARTITION BY group_id, topic, part_no ORDER BY committed_at, committed_offset) AS previous_at
+  FROM d)
+SELECT group_id, topic, part_no, committed_at, committed_offset, previous_at, previous_offset,
+       previous_offset - committed_offset AS rewound_by
+FROM w WHERE committed_offset < previous_offset
+"""
+
+STALLED_GROUPS_SQL = """
+WITH c AS (SELECT group_id, topic, max(committed_at) AS last_commit_at FROM consumer_offsets GROUP BY group_id, topic),
+n AS (SELECT topic, max(msg_ts) AS newest_msg_ts FROM topic_messages GROUP BY topic)
+SELECT c.group_id, c.topic, c.last_commit_at, n.newest_msg_ts,
+       (epoch_us(n.newest_msg_ts) - epoch_us(c.last_commit_at)) / 3600000000.0 AS hours_behind,
+       coalesce((epoch_us(n.newest_msg_ts) - epoch_us(c.last_commit_at)) / 3600000000.0 > 24, false) AS stalled
+FROM c LEFT JOIN n ON c.topic = n.topic
+"""

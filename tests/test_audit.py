@@ -33,6 +33,8 @@ def tables(request, data_root):
         (audit.late_message_report, audit_sql.LATE_MESSAGES_SQL, LOG),
         (audit.producer_retry_duplicates, audit_sql.PRODUCER_RETRIES_SQL, LOG),
         (audit.relanded_file_report, audit_sql.RELANDED_FILES_SQL, ["landed_lines"]),
+        (audit.offset_rewinds, audit_sql.OFFSET_REWINDS_SQL, ["consumer_offsets"]),
+        (audit.stalled_consumer_groups, audit_sql.STALLED_GROUPS_SQL, ["consumer_offsets", "topic_messages"]),
         (landing.synthetic_events, landing_sql.SYNTHETIC_EVENTS_SQL, LOG),
     ],
 )
