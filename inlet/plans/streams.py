@@ -229,9 +229,10 @@ def file_landing_to_table(spark: SparkSession, data_dir: str, cap: int = DEFAULT
         rows = parsed.where(F.col("reason").isNull()).select(
             "user", "money", "city", "phone", F.lit(batch_id).cast("bigint").alias("ingest_batch")
         )
-        check_partition_cap(rows, ["city", "phone"], cap)
-        overwrite_batch_partitions(bs, rows, target)
-        parsed.unpersist()
+        try:
+            overwrite_batch_partitions(bs, rows, target, cap=cap)
+        finally:
+            parsed.unpersist()
 
     run_available(_lines_stream(spark, data_dir), ws.path("checkpoints", "filelanding"), on_batch)
     return spark.table(target).select("user", "money", "city", "phone")
@@ -351,9 +352,14 @@ def canonical_city_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     table = ws.table("landed_canonical")
     log = read_topic_log(spark, table_path(data_dir, "topic_messages"))
     events = landed_events(parse_device_events(distinct_messages(subscribe(log, ["device_events"]))))
-    rows = events.select("user", "money", canonical(F.col("city")).alias("city"), canonical(F.col("phone")).alias("phone"))
+    rows = events.select(
+        "user", "money", canonical(F.col("city")).alias("city"), canonical(F.col("phone")).alias("phone")
+    ).persist()
     spark.sql(f"CREATE TABLE {table} (user STRING, money DOUBLE, city STRING, phone STRING) USING parquet PARTITIONED BY (city, phone)")
-    check_partition_cap(rows, ["city", "phone"], DEFAULT_PARTITION_CAP)
-    spread_for_write(spark, rows, ["city", "phone"]).write.insertInto(table)
+    try:
+        check_partition_cap(rows, ["city", "phone"], DEFAULT_PARTITION_CAP)
+        spread_for_write(spark, rows, ["city", "phone"]).write.insertInto(table)
+    finally:
+        rows.unpersist()
     return spark.table(table)
 
