@@ -34,6 +34,14 @@ def land_device_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.landed()
 
 
+def ingest_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the device event landing and report each micro-batch: staged, landed, quarantined, partitions."""
+    ws = new_workspace(spark, "report")
+    job = DeviceEventIngest(spark, table_path(data_dir, "topic_messages"), ws, name="reported")
+    job.run()
+    return job.batch_report()
+
+
 def landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the landing writes, computed directly (empty city or phone reads back null)."""
     rows = landed_events(device_events(spark, data_dir))

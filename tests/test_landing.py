@@ -129,3 +129,14 @@ def test_failures_before_and_after_the_target_write_are_retried(spark, sf001, tm
     assert fired == {"before", "after"}
     assert [s for b, s in job.attempts if b == 1] == ["failed", "failed", "ok"]
     assert bag(job.landed().collect()) == expected_landed(sf001)
+
+
+def test_ingest_batch_report(spark, sf001):
+    rows = landing.ingest_batch_report(spark, sf001).collect()
+    msgs = spark.read.parquet(f"{sf001}/topic_messages.parquet").where("topic = 'device_events'")
+    n_messages = msgs.dropDuplicates(["topic", "part_no", "msg_offset"]).count()
+    landed = expected_landed(sf001)
+    assert sum(r.n_staged for r in rows) == n_messages
+    assert sum(r.n_landed for r in rows) == sum(landed.values())
+    assert all(r.n_staged == r.n_landed + r.n_quarantined for r in rows)
+    assert sum(r.n_partitions for r in rows) == len({(k[2], k[3]) for k in landed})
