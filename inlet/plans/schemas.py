@@ -23,6 +23,7 @@ from ..sources.folders import folder_lines
 from ..sources.topics import distinct_messages, read_topic_log, subscribe
 from ..streaming.evolving import EvolvingIngest
 from ..workspace import new_workspace
+from .guards import RefusalMissing, must_fail
 from .landing import device_events
 
 SAMPLES_FOLDER = "inbox/samples"
@@ -133,12 +134,7 @@ def schema_to_empty_table(spark: SparkSession, data_dir: str, partition_col: str
     table = ws.table("samples_schema")
     with inference.case_sensitive(spark):
         create_empty_table(spark, table, schema, "json", [partition_col])
-        try:
-            create_empty_table(spark, table, schema, "json", [partition_col])
-        except Exception:
-            pass
-        else:
-            raise AssertionError("creating an existing table must fail")
+        must_fail(lambda: create_empty_table(spark, table, schema, "json", [partition_col]), "creating an existing table")
         cols = spark.catalog.listColumns(table)
     rows = [(i + 1, c.name, c.dataType, bool(c.isPartition)) for i, c in enumerate(cols)]
     return spark.createDataFrame(rows, "position int, col_name string, data_type string, is_partition boolean")
@@ -178,7 +174,7 @@ def merge_legacy_and_current(spark: SparkSession, data_dir: str, split: str = "2
     old = good.where(cut).select(parse_declared(F.col("text"), v1).alias("r")).select("r.*").drop("_corrupt_record")
     new = good.where(~cut).select(parse_declared(F.col("text"), v2).alias("r")).select("r.*").drop("_corrupt_record")
     if check_merge_conflict(spark, data_dir) is None:
-        raise AssertionError("versions with a changed field type must not merge")
+        raise RefusalMissing("merging versions with a changed field type must fail")
     merged = unite_by_name(old, new)
     return merged.select(
         "ip", "hostname", F.col("body.user").alias("user"), F.col("body.city").alias("city"),
@@ -251,12 +247,7 @@ def add_nullable_column(spark: SparkSession, data_dir: str, cut: str = "2026-03-
     insert_rows = rows.where(early).select("user", "money", "city", "phone")
     spread_for_write(spark, insert_rows, ["city", "phone"]).write.insertInto(table)
     spark.sql(f"ALTER TABLE {table} ADD COLUMNS (app_ver STRING COMMENT 'client version')")
-    try:
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS (app_ver STRING)")
-    except Exception:
-        pass
-    else:
-        raise AssertionError("adding an existing column must fail")
+    must_fail(lambda: spark.sql(f"ALTER TABLE {table} ADD COLUMNS (app_ver STRING)"), "adding an existing column")
     late = rows.where(~early).select("user", "money", "app_ver", "city", "phone")
     spread_for_write(spark, late, ["city", "phone"]).write.insertInto(table)
     return spark.table(table).select("user", "money", "app_ver", "city", "phone")
