@@ -59,3 +59,12 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, shares:
     limit = rows.count() // shares
     hot = F.broadcast(groups.where(F.col(size) > limit))
     return rows.join(hot, key).unionByName(rows.join(hot.select(key), key, "left_anti").join(groups.where(F.col(size) <= limit), key))
+
+
+def matching(rows: DataFrame, keys: DataFrame, key: str, how: str = "left_semi", limit: int = 1_000_000) -> DataFrame:
+    """The rows whose ``key`` is in ``keys``, or with ``how="left_anti"`` the others.
+
+    Up to ``limit`` keys are broadcast; more go through a shuffle join.
+    """
+    few = keys.limit(limit + 1).count() <= limit
+    return rows.join(F.broadcast(keys) if few else keys, key, how)
