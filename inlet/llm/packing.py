@@ -18,70 +18,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from inlet.llm.byte_bpe import SPLIT_PATTERN, parse_ranks
 from inlet.llm.tables import read_table, text_slices, written
 
-#: Distinct words that a worker remembers with their ids before it starts afresh.
-MEMO_WORDS = 900_000
+#: This string in a text is one token.
+END_OF_TEXT = "<|endoftext|>"
 #: Rows of one length are numbered in so many parallel groups.
 GROUPS = 256
 
 
-class DocumentTokenizer:
-    """Ids of whole texts by a tokenizer file whose pre-tokens start at a single space."""
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        size = self.tokenizer.get_vocab_size()
-        # every character of a byte-level vocabulary stands for one byte
-        self.n_bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)], np.int64)
-        self.words: dict[str, bytes | None] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers.
-
-        Distinct words are encoded once, joined in one text and cut apart again
-        by their numbers of bytes. Texts with special strings, or with longer
-        white space around a space, are encoded as they are.
-        """
-        if len(self.words) > MEMO_WORDS:
-            self.words.clear()
-        cut = [text.split(" ") for text in texts]
-        new = set().union(*(words[1:] for words in cut)).difference(self.words)
-        plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace() and not any(s in w for s in self.special)]
-        self.words.update(dict.fromkeys(new))
-        if plain:
-            ids = self._ids(" " + " ".join(plain))
-            ends = np.cumsum([len(w.encode()) + 1 for w in plain])
-            until = np.searchsorted(np.cumsum(self.n_bytes[ids]), ends, "left") + 1
-            joined, bounds = ids.astype("<u4").tobytes(), [0, *(until * 4).tolist()]
-            self.words.update((w, joined[a:b]) for w, a, b in zip(plain, bounds, bounds[1:], strict=False))
-        out = []
-        for text, words in zip(texts, cut, strict=True):
-            rest = [*map(self.words.__getitem__, words[1:])]
-            if rest and (words[0][-1:].isspace() or None in rest):
-                out.append(self._ids(text).astype("<u4").tobytes())
-            else:
-                out.append(self._ids(words[0]).astype("<u4").tobytes() + b"".join(rest))
-        return out
-
-
 @functools.cache
-def _tokenizer(path: str) -> DocumentTokenizer:
-    return DocumentTokenizer(path)
+def _tokenizer(ranks_path: str) -> tiktoken.Encoding:
+    """The encoder for a rank file, in which END_OF_TEXT is the id after the last rank."""
+    with open(ranks_path, "rb") as file:
+        ranks = parse_ranks(file.read())
+    return tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, ranks_path: str, capacity: int, end_id: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``id_col, piece, start, length, ids binary``: every document's ids, cut to at most ``capacity``.
 
@@ -91,11 +50,11 @@ def token_pieces(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = _tokenizer(tokenizer_path), np.uint32(end_id).astype("<u4").tobytes()
+        encode, end = _tokenizer(ranks_path).encode_to_numpy, np.array([end_id], "<u4").tobytes()
         for keys, texts in text_slices(batches):
             rows, piece, start, length, ids = [], [], [], [], []
-            for row, coded in enumerate(tokenizer.encode(texts)):
-                coded += end
+            for row, text in enumerate(texts):
+                coded = encode(text, allowed_special="all").astype("<u4").tobytes() + end
                 total = len(coded) // 4
                 bounds = [0, *range(total % capacity or capacity, total + 1, capacity)]
                 for k, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
@@ -208,14 +167,14 @@ def pack(pieces: DataFrame, capacity: int, id_col: str = "doc_id") -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """Where each piece of each document goes: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``."""
-    pieces = token_pieces(docs, tokenizer_path, capacity, end_id)
+    pieces = token_pieces(docs, ranks_path, capacity, end_id)
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(written(pieces, "pieces"), capacity)
 
 
 def pack_corpus(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens."""
-    path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
     return pack_documents(read_table(spark, tables_dir, "documents"), path)
