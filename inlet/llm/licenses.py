@@ -8,12 +8,10 @@ the window contains decides.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inlet.llm.tables import read_table
+from inlet.llm.tables import let, read_table
 
 #: Notices by licence, as they are commonly worded.
 NOTICES = [
@@ -38,11 +36,6 @@ BANDS = 12
 WINDOW_BREAK = r"(?<=[.!?])\s+|\s*\n\s*"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often ``body`` uses it."""
-    return F.get(F.transform(F.array(value), lambda x: body(x)), 0)
-
-
 def shingles(text: Column) -> Column:
     """Hashes of the runs of SHINGLE words of a text, lower-cased and without marks; a shorter text is one run."""
     starts = lambda words: F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE + 1, F.lit(1)))

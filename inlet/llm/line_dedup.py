@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inlet.llm.components import connected_components
-from inlet.llm.tables import join_groups, matching, read_table, written
+from inlet.llm.tables import join_groups, let, matching, read_table, written
 
-#: Shorter lines, without outer white space, are left alone.
+#: Shorter lines, without outer spaces, are left alone.
 MIN_CHARS = 20
 #: Groups of up to so many lines are compared pair by pair.
 SMALL_GROUP = 16
@@ -29,22 +29,24 @@ def within_edits(a: str, b: str, edits: int) -> Column:
     ``edits``) with e edits. Reading a character of a moves all bits at once.
     """
     band, full = range(2 * edits + 1), (1 << (2 * edits + 1)) - 1
-    chars = F.split(b, "")
-
-    def step(state: Column, i: Column) -> Column:
-        char = F.substring(a, i + 1, F.lit(1))
-        equal = sum((F.when(F.get("_chars", i + (d - edits)) == char, 1 << d).otherwise(0) for d in band), F.lit(0))
-        new = []
-        for e in range(edits + 1):
-            bits = state[f"e{e}"].bitwiseAND(equal)
-            if e:
-                before = state[f"e{e - 1}"]
-                bits = bits.bitwiseOR(before).bitwiseOR(F.shiftright(before, 1)).bitwiseOR(F.shiftleft(new[-1], 1)).bitwiseAND(F.lit(full))
-            new.append(bits)
-        return F.struct(*(bits.cast("int").alias(f"e{e}") for e, bits in enumerate(new)))
-
-    start = F.struct(*(F.lit(sum(1 << edits + k for k in range(e + 1))).alias(f"e{e}") for e in range(edits + 1)))
-    end = F.aggregate(F.sequence(F.lit(0), F.length(a) - 1), start, step)[f"e{edits}"]
+
+    def read(chars: Column) -> Column:
+        def step(state: Column, char: Column) -> Column:
+            at = state["at"]
+            equal = sum((F.when(F.get(chars, at + (d - edits)) == char, 1 << d).otherwise(0) for d in band), F.lit(0))
+            new = []
+            for e in range(edits + 1):
+                bits = state[f"e{e}"].bitwiseAND(equal)
+                if e:
+                    before = state[f"e{e - 1}"]
+                    bits = bits.bitwiseOR(before).bitwiseOR(F.shiftright(before, 1)).bitwiseOR(F.shiftleft(new[-1], 1)).bitwiseAND(F.lit(full))
+                new.append(bits)
+            return F.struct((at + 1).alias("at"), *(bits.cast("int").alias(f"e{e}") for e, bits in enumerate(new)))
+
+        start = F.struct(F.lit(0).alias("at"), *(F.lit(sum(1 << edits + k for k in range(e + 1))).alias(f"e{e}") for e in range(edits + 1)))
+        return F.aggregate(F.split(a, ""), start, step)[f"e{edits}"]
+
+    end = let(F.split(b, ""), read)  # b is split once, not for every character
     apart = F.length(b) - F.length(a)
     return F.when(F.abs(apart) <= edits, F.expr(f"1 << ({edits} + length({b}) - length({a}))").bitwiseAND(end) > 0).otherwise(False)
 
@@ -88,7 +90,7 @@ def near_lines(lines: DataFrame) -> DataFrame:
         left = small.where("longer = 0").select("key", F.col("id").alias("a"), F.col("line").alias("line_a"))
         right = small.select("key", "longer", F.col("id").alias("b"), F.col("line").alias("line_b"))
         pairs = left.join(right, "key").where("longer = 1 OR a < b").dropDuplicates(["a", "b"])
-        pairs = pairs.withColumn("_chars", F.split("line_b", "")).where(within_edits("line_a", "line_b", 1)).select("a", "b")
+        pairs = pairs.where(within_edits("line_a", "line_b", 1)).select("a", "b")
         # where one character is left, lines of equal length are one edit apart, and a longer one if it has that character
         large = grouped.where(F.col("size") > SMALL_GROUP)
         last = large.where("end - start <= 1")
@@ -113,15 +115,15 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Keep the first of all equal or nearly equal lines of a corpus and remove the others.
 
     Returns the rows of ``docs`` with ``text_col`` rewritten and two new columns:
-    ``n_lines`` and ``n_dropped``. Lines are equal when they are after trimming
-    and with white space as one space; they are nearly equal when a chain of
-    single edits leads from one to the other. First is the line with the smallest
+    ``n_lines`` and ``n_dropped``. Lines are equal when they are without outer
+    spaces; they are nearly equal when a chain of single edits leads from one to
+    the other. First is the line with the smallest
     document id, then the smallest place. Lines under MIN_CHARS characters stay,
     null and empty texts stay as they are, and a document whose lines are all
     repeats stays with an empty text. Ids should be unique: rows of one id lose
     the same lines.
     """
-    line = F.trim(F.regexp_replace(F.col("_line"), r"\s+", " "))
+    line = F.trim("_line")
     lines = docs.select(id_col, F.posexplode(F.split(text_col, "\n")).alias("_place", "_line")).select(id_col, "_place", line.alias("line"))
     lines = lines.where(F.length("line") >= MIN_CHARS).withColumn("id", F.unhex(F.md5("line")))
     thin = written(lines.select(id_col, "_place", "id", F.transform(_segments("line"), lambda s: F.struct(s["key"], s["longer"])).alias("segments")), "lines")

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inlet.workspace import shared_root
@@ -48,6 +48,11 @@ def text_slices(batches: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Itera
             yield ids.slice(start), lengths.slice(start).to_pylist()
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), lambda x: body(x)), 0)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, shares: int = 200) -> DataFrame:
     """Give every row the columns of its group, however large a group is.
 
