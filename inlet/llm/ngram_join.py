@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inlet.llm.components import connected_components
@@ -27,6 +27,7 @@ from inlet.llm.tables import join_groups, matching, read_table, text_slices, wri
 WORDS = 5
 #: Columns of more documents are handled apart from the others.
 WIDE_COLUMN = 32
+SKETCH_BITS = 1024
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -76,10 +77,10 @@ def prefix_length(size: np.ndarray) -> np.ndarray:
     """How many of a set's first columns take part.
 
     Two sets with a similarity of 0.8 share all but a fifth of the larger one, so
-    a fifth and one more would do to share one; the further twentieth makes alike
-    sets share more than one, which tells them from chance meetings.
+    a fifth and one more would do to share one. With a further fifth, alike sets
+    share about half of these columns, which a common passage rarely reaches.
     """
-    return size - (8 * size + 9) // 10 + 1 + size // 20
+    return size - (8 * size + 9) // 10 + 1 + size // 5
 
 
 def least_shared(a: Column, b: Column) -> Column:
@@ -88,9 +89,23 @@ def least_shared(a: Column, b: Column) -> Column:
     The intersection has 4/9 of both sizes together, and all of it that lies
     behind the prefix of one set is at most what that set has there.
     """
-    larger = F.greatest(a, b)
-    behind = F.ceil(larger * 8 / 10) - 1 - F.floor(larger / 20)
-    return F.greatest(F.ceil((a + b) * 4 / 9) - behind, F.lit(1))
+    behind = lambda size: F.ceil(size * 8 / 10) - 1 - F.floor(size / 5)
+    return F.greatest(F.ceil((a + b) * 4 / 9) - F.greatest(behind(a), behind(b)), F.lit(1))
+
+
+def sketch(columns: np.ndarray) -> bytes:
+    """SKETCH_BITS parities: a column turns over the one that its hash names."""
+    return np.packbits(np.bincount((columns >> np.uint64(40)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1).tobytes()
+
+
+def _may_be_alike(a: str, b: str) -> Column:
+    """Whether two sets (size, sketch) can have a similarity of 0.8.
+
+    Parities that differ are no more than the columns in one set only, and
+    these are at most a ninth of both sizes together.
+    """
+    differ = sum((F.bit_count(F.get(f"{a}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{b}.sketch", F.lit(i)))) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    return (differ * 9 <= F.col(f"{a}.size") + F.col(f"{b}.size")) & _like_sized(F.col(f"{a}.size"), F.col(f"{b}.size"))
 
 
 def _like_sized(a: Column, b: Column) -> Column:
@@ -98,15 +113,17 @@ def _like_sized(a: Column, b: Column) -> Column:
 
 
 def set_keys(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, key``: the size of each document's set and 128 bits that name the set."""
+    """``doc_id, n_shingles, key, sketch``: the size of each document's set, 128 bits that name it, and its parities."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_slices(batches):
             sets = shingle_sets(texts)
             names = [np.array([s.sum(), _mix(s + _ODD[1]).sum()], np.uint64).tobytes() for s in sets]
-            yield pa.RecordBatch.from_arrays([ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.binary())], names=["doc_id", "n_shingles", "key"])
+            parities = pa.FixedSizeListArray.from_arrays(pa.array(np.frombuffer(b"".join(map(sketch, sets)), np.int64)), SKETCH_BITS // 64)
+            columns = [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.binary()), parities.cast(pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "key", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(keys, "doc_id long, n_shingles long, key binary")
+    return docs.select("doc_id", "text").mapInArrow(keys, "doc_id long, n_shingles long, key binary, sketch array<long>")
 
 
 def incidence_blocks(docs: DataFrame, blocks: int) -> DataFrame:
@@ -193,8 +210,12 @@ def _alike(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.where(100 * shared >= 80 * (total - shared)).select("a", "b")
 
 
-def link_sets(docs: DataFrame) -> DataFrame:
-    """``node, component`` of documents (doc_id, text) with different sets that others are alike to."""
+def link_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``node, component`` of documents (doc_id, text) with different sets that others are alike to.
+
+    ``sets`` has the ``size`` and ``sketch`` of each ``doc_id``.
+    """
+    known = lambda side: sets.select(F.col("doc_id").alias(side), F.struct("size", "sketch").alias(f"set_{side}"))
     blocks = max(8, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     schema = "a long, b long, size_a long, size_b long, shared long, column long"
     product = written(incidence_blocks(docs, blocks).groupBy("block").applyInArrow(_block_product, schema), "product")
@@ -208,11 +229,12 @@ def link_sets(docs: DataFrame) -> DataFrame:
     pairs = pairs.where(F.col("shared") + unseen >= least_shared(F.col("size_a"), F.col("size_b"))).select("a", "b")
 
     # documents that could be alike through wide columns alone meet the first such document of each column
-    able = in_wide.where(F.col("n_wide") >= F.greatest(F.floor(F.col("size") / 20), F.lit(1))).select("doc")
-    wide = written(wide.join(able, "doc", "left_semi"), "wide_columns")
+    able = in_wide.where(F.col("n_wide") >= F.greatest(F.floor(F.col("size") / 5) - 1, F.lit(1))).select("doc")
+    wide = written(wide.join(able, "doc"), "wide_columns")
     first = wide.groupBy("column").agg(F.min(F.struct("doc", "size")).alias("first"), F.count("*").alias("n"))
     met = join_groups(wide, written(first, "wide_firsts"), "column", "n").where(_like_sized(F.col("size"), F.col("first.size")))
-    pairs = written(pairs.union(met.select("first.doc", "doc")).where("a <> b").distinct(), "pairs")
+    pairs = pairs.union(met.select("first.doc", "doc")).where("a <> b").distinct()
+    pairs = written(pairs.join(known("a"), "a").join(known("b"), "b").where(_may_be_alike("set_a", "set_b")).select("a", "b"), "pairs")
 
     # one pair for each document first; other pairs only matter between the groups that these make
     tried = written(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "first_pairs")
@@ -221,11 +243,15 @@ def link_sets(docs: DataFrame) -> DataFrame:
     grouped = lambda df, col: df.join(groups.toDF(col, f"group_{col}"), col, "left").withColumn(f"group_{col}", F.coalesce(f"group_{col}", col))
     apart = grouped(grouped(pairs.join(tried, ["a", "b"], "left_anti"), "a"), "b").where("group_a <> group_b").select("a", "b")
     members = written(grouped(wide, "doc"), "wide_groups")
+    # documents that share enough wide columns also share one of the first, if each leaves out fewer than it must share
+    order, all_columns = Window.partitionBy("doc").orderBy("column"), Window.partitionBy("doc")
+    must = F.greatest(F.floor(F.col("size") / 5) - 1, F.lit(1))
+    members = members.withColumn("early", F.row_number().over(order) <= F.count("*").over(all_columns) - must + 1).where("early")
     mixed = members.groupBy("column").agg(F.countDistinct("group_doc").alias("n")).where("n > 1").select("column")
-    members = members.join(mixed, "column", "left_semi")
-    left, right = (members.select("column", *(F.col(c).alias(f"{c}_{s}") for c in ("doc", "size", "group_doc"))) for s in "ab")
-    crossing = left.join(right, "column").where((F.col("doc_a") < F.col("doc_b")) & (F.col("group_doc_a") != F.col("group_doc_b")) & _like_sized(F.col("size_a"), F.col("size_b")))
-    crossing = crossing.groupBy("doc_a", "doc_b", "size_a", "size_b").count().where(F.col("count") >= least_shared(F.col("size_a"), F.col("size_b")))
+    members = members.join(mixed, "column", "left_semi").join(known("doc"), "doc")
+    left, right = (members.select("column", *(F.col(c).alias(f"{c}_{s}") for c in ("doc", "set_doc", "group_doc"))) for s in "ab")
+    other = (F.col("doc_a") < F.col("doc_b")) & (F.col("group_doc_a") != F.col("group_doc_b"))
+    crossing = left.join(right, (left["column"] == right["column"]) & other & _may_be_alike("set_doc_a", "set_doc_b"))
     rest = written(apart.union(crossing.select("doc_a", "doc_b")).distinct(), "other_pairs")
     return groups if rest.isEmpty() else connected_components(links.union(_alike(rest, docs)))
 
@@ -241,9 +267,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = written(set_keys(docs), "set_keys")
     full = rows.where("n_shingles > 0")
     equal = written(full.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("size")), "equal_sets")
-    linked = link_sets(matching(docs, equal.select(F.col("first").alias("doc_id")), "doc_id"))
+    firsts = equal.select(F.col("first").alias("doc_id"))
+    sets = written(matching(full, firsts, "doc_id").select("doc_id", F.col("n_shingles").alias("size"), "sketch"), "sketches")
+    linked = link_sets(matching(docs, firsts, "doc_id"), sets)
     named = equal.join(linked.withColumnRenamed("node", "first"), "first", "left").select("key", F.coalesce("component", "first").alias("component_id"), "size")
-    found = join_groups(full, written(named, "named_sets"), "key", "size").select("doc_id", "n_shingles", "component_id")
+    found = join_groups(full.select("doc_id", "n_shingles", "key"), written(named, "named_sets"), "key", "size").select("doc_id", "n_shingles", "component_id")
     return found.union(rows.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id"))
 
 
