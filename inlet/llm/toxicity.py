@@ -124,8 +124,8 @@ def fit(texts: list[str], labels: list[int], lexicons: int = 40) -> ToxicityMode
 
     Without toxic or without clean texts every text gets the same low score.
     """
-    terms = mine_terms(texts, labels)
-    if not terms or len(set(labels)) < 2:
+    terms = mine_terms(texts, labels) if len(set(labels)) == 2 else []
+    if not terms:
         return ToxicityModel()
     column = {t: i for i, t in enumerate(terms)}
     hits = np.zeros((len(texts), len(terms) + 3), np.float32)
