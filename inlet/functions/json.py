@@ -33,7 +33,12 @@ DEVICE_EVENT_DDL = (
 # The member profile payload: id is an arbitrary-precision integer.
 MEMBER_DDL = "name STRING, id DECIMAL(38,0), address STRING"
 
-PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+PERMISSIVE = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
 def with_corrupt_field(schema: str | StructType) -> StructType:
@@ -57,15 +62,18 @@ def json_shape(text: Column, corrupt: Column | None = None) -> Column:
     messages are parsed once.
     """
     t = strip_bom(text)
-    is_object = F.json_object_keys(t).isNotNull()
+    # parsers stop after the first value: in brackets, text behind it shows
+    alone = (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1) & F.json_object_keys(F.concat(F.lit('{"m":'), t, F.lit("}"))).isNotNull()
+    strict = F.from_json(t, f"{CORRUPT} STRING", PERMISSIVE).getField(CORRUPT).isNull()
+    is_object = F.json_object_keys(t).isNotNull() & alone & strict
     classified = (
         F.when(is_blank(t), F.lit("empty"))
         .when(is_object, F.lit("object"))
-        .when(F.try_parse_json(t).isNotNull(), F.lit("not_object"))
+        .when(F.try_parse_json(t).isNotNull() & alone, F.lit("not_object"))
         .otherwise(F.lit("malformed"))
     )
     if corrupt is not None:
-        classified = F.when(corrupt.isNull() & ~is_blank(t), F.lit("object")).otherwise(classified)
+        classified = F.when(corrupt.isNull() & ~is_blank(t) & alone, F.lit("object")).otherwise(classified)
     return F.when(text.isNull(), F.lit(None).cast("string")).otherwise(classified)
 
 

@@ -1,7 +1,7 @@
 """Turning message payload bytes into text.
 
-A payload is decoded as UTF-8; every ill-formed byte sequence becomes U+FFFD
-(``make_valid_utf8`` works on the bytes in place, so valid text is untouched).
+A payload is decoded as UTF-8; every byte that is not part of a valid sequence
+becomes one U+FFFD, and valid text is untouched.
 JSON parsing additionally ignores one leading byte-order mark.
 """
 
@@ -10,12 +10,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Valid UTF-8 sequences of two to four bytes, one character for each byte.
+SEQUENCES = "|".join([
+    r"[\xC2-\xDF][\x80-\xBF]",
+    r"\xE0[\xA0-\xBF][\x80-\xBF]",
+    r"[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}",
+    r"\xED[\x80-\x9F][\x80-\xBF]",
+    r"\xF0[\x90-\xBF][\x80-\xBF]{2}",
+    r"[\xF1-\xF3][\x80-\xBF]{3}",
+    r"\xF4[\x80-\x8F][\x80-\xBF]{2}",
+])
 BOM = "﻿"
 
 
 def payload_text(payload: Column) -> Column:
     """UTF-8 text of a binary payload, bad bytes as U+FFFD; null stays null."""
-    return F.make_valid_utf8(payload.cast("string"))
+    text = payload.cast("string")
+    # one character for each byte: marks surround what is not a valid sequence, and nothing else
+    marked = F.regexp_replace(F.decode(payload, "ISO-8859-1"), f"({SEQUENCES})|([\\x80-\\xFF])", "$1\uE000$2\uE001")
+    replaced = F.regexp_replace(F.regexp_replace(marked, "\uE000[\\x80-\\xFF]\uE001", "\u00EF\u00BF\u00BD"), "\uE000\uE001", "")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.decode(F.encode(replaced, "ISO-8859-1"), "UTF-8"))
 
 
 def strip_bom(text: Column) -> Column:
@@ -30,4 +44,4 @@ def is_blank(text: Column) -> Column:
 
 def drop_one_trailing_cr(line: Column) -> Column:
     """Remove one trailing carriage return, as a line reader does for CRLF files."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")

@@ -170,7 +170,7 @@ def merge_legacy_and_current(spark: SparkSession, data_dir: str, split: str = "2
     v2 = registered_schema(spark, data_dir, "device_events", 2)
     msgs = parse_device_events(distinct_messages(subscribe(_log(spark, data_dir), ["device_events"])))
     good = landed_events(msgs)
-    cut = F.unix_micros("msg_ts") < F.unix_micros(F.to_timestamp(F.lit(split)))
+    cut = F.unix_micros("msg_ts") < F.unix_micros(F.to_timestamp(F.lit(f"{split}+00:00")))
     old = good.where(cut).select(parse_declared(F.col("text"), v1).alias("r")).select("r.*").drop("_corrupt_record")
     new = good.where(~cut).select(parse_declared(F.col("text"), v2).alias("r")).select("r.*").drop("_corrupt_record")
     if check_merge_conflict(spark, data_dir) is None:
@@ -243,7 +243,7 @@ def add_nullable_column(spark: SparkSession, data_dir: str, cut: str = "2026-03-
         "msg_ts", "user", "money", app_ver.alias("app_ver"),
         F.nullif("city", F.lit("")).alias("city"), F.nullif("phone", F.lit("")).alias("phone"),
     )
-    early = F.unix_micros("msg_ts") < F.unix_micros(F.to_timestamp(F.lit(cut)))
+    early = F.unix_micros("msg_ts") < F.unix_micros(F.to_timestamp(F.lit(f"{cut}+00:00")))
     insert_rows = rows.where(early).select("user", "money", "city", "phone")
     spread_for_write(spark, insert_rows, ["city", "phone"]).write.insertInto(table)
     spark.sql(f"ALTER TABLE {table} ADD COLUMNS (app_ver STRING COMMENT 'client version')")

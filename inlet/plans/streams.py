@@ -303,7 +303,7 @@ def archive_messages_to_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_topic_log(spark, table_path(data_dir, "topic_messages"))
     msgs = distinct_messages(log).where(F.col("msg_value").isNotNull())
     day = F.date_from_unix_date(F.floor(F.unix_micros("msg_ts") / F.lit(86_400_000_000)).cast("int"))
-    line = F.regexp_replace(payload_text(F.col("msg_value")), r"\n$", "")
+    line = F.regexp_replace(payload_text(F.col("msg_value")), r"\n\z", "")
     msgs.select("topic", day.alias("day"), line.alias("value")).hint("rebalance", "topic", "day").write.partitionBy(
         "topic", "day"
     ).text(folder)

@@ -29,7 +29,20 @@ def bag(rows) -> collections.Counter:
 
 
 def text_of(payload: bytes | None) -> str | None:
-    return None if payload is None else payload.decode("utf-8", "replace")
+    if payload is None:
+        return None
+    text, at = "", 0
+    while at < len(payload):  # each byte that belongs to no valid sequence counts by itself
+        for size in (1, 2, 3, 4):
+            try:
+                text += payload[at : at + size].decode()
+                break
+            except UnicodeDecodeError:
+                continue
+        else:
+            text, size = text + "\ufffd", 1
+        at += size
+    return text
 
 
 def as_object(text: str | None):

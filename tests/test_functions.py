@@ -86,3 +86,23 @@ def test_csv_records(spark):
         ("only", None, None),
         ("x", None, "y"),
     ]
+
+
+def test_bad_bytes_are_replaced_one_by_one(spark):
+    from inlet.functions.text import payload_text
+
+    rows = {b"abc": "abc", b"\xe2\x82x": "\ufffd\ufffdx", b"\xc3\xa9\xff\xe2\x82\xac": "é\ufffd€", b"\xed\xa0\x80": "\ufffd" * 3, b"\xf0\x9f\x98": "\ufffd" * 3}
+    got = spark.createDataFrame([(b,) for b in rows], "b binary").select("b", payload_text(F.col("b")).alias("t")).collect()
+    assert {bytes(r.b): r.t for r in got} == rows
+
+
+def test_one_json_object_and_nothing_else(spark):
+    from inlet.functions.json import CORRUPT, json_shape, parse_declared
+
+    rows = {
+        '{"ip":1}': "object", ' {"ip":1}\n': "object", '{"ip":1,"ip":2}': "object", "[1]": "not_object", "3": "not_object", "": "empty",
+        '{"ip":1} x': "malformed", '{"ip":1}{"ip":2}': "malformed", '{"ip":1}]': "malformed", "{'ip':1}": "malformed", '{"money":NaN}': "malformed",
+    }
+    df = spark.createDataFrame([(t,) for t in rows], "t string").withColumn("p", parse_declared(F.col("t"), "ip BIGINT"))
+    got = df.select("t", json_shape(F.col("t")).alias("a"), json_shape(F.col("t"), F.col(f"p.{CORRUPT}")).alias("b")).collect()
+    assert {r.t: (r.a, r.b) for r in got} == {t: (shape, shape) for t, shape in rows.items()}
