@@ -66,7 +66,7 @@ class ToxicityModel:
         return out
 
 
-def mine_terms(texts: list[str], labels: list[int], support: int = 4, margin: float = 3.0) -> list[str]:
+def mine_terms(texts: list[str], labels: list[int], support: int = 4, margin: float = 0.0) -> list[str]:
     """Words and word beginnings that mark toxic texts.
 
     A term must occur in ``support`` or more different surroundings, so that
