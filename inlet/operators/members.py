@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.messages import parse_members
@@ -23,7 +23,7 @@ def member_changes(messages: DataFrame) -> DataFrame:
     """
     parsed = parse_members(messages)
     updates = parsed.where(~F.col("is_bad") & F.col("id").isNotNull()).select(
-        "id", "name", "address", "msg_ts", "msg_offset", F.lit(False).alias("deleted")
+        "id", "name", "address", "msg_ts", "msg_offset", "part_no", F.lit(False).alias("deleted")
     )
     key_text = F.col("msg_key").cast("string")
     deletes = messages.where(F.col("msg_value").isNull()).select(
@@ -32,6 +32,7 @@ def member_changes(messages: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("address"),
         "msg_ts",
         "msg_offset",
+        "part_no",
         F.lit(True).alias("deleted"),
     ).where(F.col("id").isNotNull())
     return updates.unionByName(deletes)
@@ -92,3 +93,26 @@ def live_members(state: DataFrame) -> DataFrame:
 def latest_members(messages: DataFrame) -> DataFrame:
     """The member table after applying every change in ``messages``."""
     return live_members(merge_member_state(None, member_changes(messages)))
+
+
+def member_versions(changes: DataFrame) -> DataFrame:
+    """Every version of each member's profile and the time it held.
+
+    Changes apply in order of offset, then partition. An update with the name
+    and address of the open version opens no new one, and a delete without an
+    open version does nothing. ``valid_to`` is null while a version is open.
+    """
+    order = Window.partitionBy("id").orderBy("msg_offset", "part_no")
+    state = F.struct("deleted", "name", "address")
+    absent = F.struct(F.lit(True).alias("deleted"), *(F.lit(None).cast("string").alias(c) for c in ("name", "address")))
+    turns = changes.withColumn("_before", F.coalesce(F.lag(state).over(order), absent)).where(~state.eqNullSafe(F.col("_before")))
+    spans = turns.select(
+        "id",
+        F.sum(F.when(F.col("deleted"), 0).otherwise(1)).over(order).alias("version"),
+        "name",
+        "address",
+        F.col("msg_ts").alias("valid_from"),
+        F.lead("msg_ts").over(order).alias("valid_to"),
+        "deleted",
+    )
+    return spans.where(~F.col("deleted")).drop("deleted")

@@ -7,11 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.members import cut_cell, latest_members
+from ..operators.members import cut_cell, latest_members, member_changes, member_versions
 from ..operators.messages import decode_member_csv, parse_members
 from ..sources import table_path
-from ..sources.topics import distinct_messages, read_topic_log, subscribe
+from ..sources.topics import distinct_messages, read_topic_log, stream_topic_log, subscribe
 from ..streaming.members import MemberTable
+from ..streaming.runner import batch_partition_writer, create_batch_table, run_available
 from ..workspace import new_workspace
 
 PREVIEW_ROWS = 5
@@ -75,3 +76,22 @@ def latest_member_profile_batch(spark: SparkSession, data_dir: str) -> DataFrame
     """The same member table computed in one batch pass over the topic."""
     log = read_topic_log(spark, table_path(data_dir, "topic_messages"))
     return latest_members(distinct_messages(subscribe(log, ["member_profiles"])))
+
+
+def member_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each member's profile, to look a member up as of any date.
+
+    A stream appends the topic's updates and deletes to a history table, one
+    replaceable partition per micro-batch. Versions are derived when reading,
+    so a change that arrives late still takes its place in offset order.
+    """
+    ws = new_workspace(spark, "history")
+    table = ws.table("member_changes")
+    create_batch_table(
+        spark, table,
+        "id DECIMAL(38,0), name STRING, address STRING, msg_ts TIMESTAMP, msg_offset BIGINT, part_no INT, deleted BOOLEAN",
+    )
+    log = stream_topic_log(spark, table_path(data_dir, "topic_messages"))
+    changes = member_changes(distinct_messages(subscribe(log, ["member_profiles"])))
+    run_available(changes, ws.path("checkpoints", "history"), batch_partition_writer(table))
+    return member_versions(spark.table(table))

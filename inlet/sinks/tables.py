@@ -4,10 +4,30 @@ appends and inserts matched by column name.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+DYNAMIC_OVERWRITE = ("spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Hold a session setting for a statement and put the former one back."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 class PartitionCapExceeded(RuntimeError):
     """A dynamic-partition write would create more partitions than allowed."""
 
@@ -101,16 +121,45 @@ def overwrite_batch_partitions(
     aligned = rows.select(*cols)
     if parts:
         aligned = spread_by_size(spark, aligned, parts, rows_per_file, cap)
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
+    with session_setting(spark, *DYNAMIC_OVERWRITE):
         aligned.write.insertInto(table, overwrite=True)
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+
+
+def replace_batch(spark: SparkSession, rows: DataFrame, table: str) -> None:
+    """Replace one batch's partition of a table partitioned by batch only.
+
+    All rows go to one partition, so each task writes the rows it has and
+    nothing is shuffled.
+    """
+    with session_setting(spark, *DYNAMIC_OVERWRITE):
+        rows.select(*table_columns(spark, table)).write.insertInto(table, overwrite=True)
+
+
+def land_batch_rows(
+    spark: SparkSession, rows: DataFrame, table: str, batch_col: str, batch: str, replayed: bool, cap: int
+) -> None:
+    """Add one batch's rows to a partitioned table whose ``batch_col`` is an ordinary column.
+
+    A write touching more than ``cap`` partitions is refused. With
+    ``replayed``, an earlier attempt may have written some or all of the
+    rows: the partitions they belong to are then rewritten with the other
+    batches' rows and this batch's, so each row is there once. Other
+    partitions are neither read nor written, because a replayed batch holds
+    the same rows as before.
+    """
+    parts = partition_columns(spark, table)
+    aligned = rows.select(*table_columns(spark, table))
+    if not replayed:
+        spread_by_size(spark, aligned, parts, cap=cap).write.insertInto(table)
+        return
+    check_partition_cap(aligned, parts, cap)
+    spark.catalog.refreshTable(table)
+    others = spark.table(table).where(F.col(batch_col) != batch).alias("o")
+    touched = F.broadcast(aligned.select(*parts).distinct()).alias("t")  # at most ``cap`` rows
+    same = F.lit(True)
+    for p in parts:
+        same = same & F.col(f"o.{p}").eqNullSafe(F.col(f"t.{p}"))
+    overwrite_batch_partitions(spark, others.join(touched, same, "left_semi").unionByName(aligned), table, cap=cap)
 
 
 def insert_by_name(spark: SparkSession, rows: DataFrame, table: str, by_position: bool = False) -> None:

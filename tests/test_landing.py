@@ -7,8 +7,10 @@ from __future__ import annotations
 import collections
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from inlet.plans import landing
+from inlet.sinks.tables import partition_columns
 from inlet.streaming.ingest import DeviceEventIngest
 from inlet.workspace import new_workspace
 from tests.helpers import as_double, as_object, as_string, bag, text_of
@@ -60,7 +62,11 @@ def test_landing_is_batch_independent_and_replay_safe(spark, sf001, tmp_path):
     once = job.landed().count()
     job.land_batch(extra, 10_000)
     assert once == 2 * base
-    assert job.landed().count() == once
+    assert bag(job.landed().collect()) == bag([*expected_landed(sf001).elements()] * 2)
+    # partitions don't grow in number with the batches, and staging is written by several tasks
+    assert partition_columns(spark, job.tables.target) == ["city", "phone"]
+    staged = spark.table(job.tables.staging).where(F.col("ingest_batch") == job._batch_tag(10_000))
+    assert staged.select(F.input_file_name()).distinct().count() > 1
 
 
 def test_partition_cap_refuses_whole_write(spark, sf001):

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 
+from inlet.operators.members import member_versions
 from inlet.plans import members
 from tests.helpers import bag
 
@@ -80,3 +82,32 @@ def test_member_table_over_many_batches(spark, sf01, tmp_path):
     table = MemberTable(spark, ws, buckets=4)
     table.run(folder, ws.path("ck"), max_files_per_trigger=1)
     assert bag(table.members().collect()) == bag(members.latest_member_profile_batch(spark, sf01).collect())
+
+
+def test_member_versions(spark):
+    ddl = "id decimal(38,0), deleted boolean, name string, address string, msg_offset long, part_no int, msg_ts timestamp"
+    at = [datetime(2026, 3, day) for day in range(1, 10)]
+    one, two = Decimal(1), Decimal(2)
+    changes = [
+        (one, True, None, None, 0, 0, at[0]),  # nothing to delete yet
+        (one, False, "ann", None, 1, 0, at[1]),
+        (one, False, "ann", None, 1, 1, at[2]),  # says the same
+        (one, False, "ann", "rome", 2, 0, at[3]),
+        (one, True, None, None, 3, 0, at[5]),
+        (one, True, None, None, 4, 0, at[6]),
+        (one, False, "ann", "rome", 5, 0, at[4]),  # back again, with an earlier time
+        (two, False, None, None, 9, 0, at[8]),
+    ]
+    got = member_versions(spark.createDataFrame(changes[::-1], ddl)).collect()
+    assert bag(got) == bag([
+        (one, 1, "ann", None, at[1], at[3]),
+        (one, 2, "ann", "rome", at[3], at[5]),
+        (one, 3, "ann", "rome", at[4], None),
+        (two, 1, None, None, at[8], None),
+    ])
+
+
+def test_open_versions_are_the_latest_profiles(spark, sf001):
+    history = members.member_profile_history(spark, sf001).where("valid_to IS NULL").select("id", "name", "address")
+    latest = members.latest_member_profile_batch(spark, sf001).select("id", "name", "address")
+    assert bag(history.collect()) == bag(latest.collect())
