@@ -17,6 +17,7 @@ from ..functions.text import is_blank, payload_text, strip_bom
 from ..operators.messages import decode_member_csv, landed_events, parse_device_events, parse_members
 from ..operators.offsets import latest_group_offsets
 from ..operators.profile import cents
+from ..operators.sessions import user_sessions as sessions_of
 from ..sinks.tables import check_partition_cap, overwrite_batch_partitions, spread_for_write
 from ..sinks.topics import publish, publish_stream, read_topic
 from ..sources import table_path
@@ -149,6 +150,21 @@ def city_money_by_hour_watermarked(spark: SparkSession, data_dir: str, delay: st
     return spark.table(table).drop("micro_batch")
 
 
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's sessions of device events, parted by pauses of over 30 minutes.
+
+    A stream appends the events to a table; sessions are formed when it is read,
+    so an event that comes late can still extend a session or join two.
+    """
+    ws = new_workspace(spark, "sessions")
+    table = ws.table("session_events")
+    create_batch_table(spark, table, "user STRING, msg_ts TIMESTAMP, cents BIGINT")
+    events = landed_events(parse_device_events(_topic_stream(spark, data_dir, ["device_events"])))
+    rows = events.where(F.col("user").isNotNull()).select("user", "msg_ts", cents(F.col("money")).alias("cents"))
+    run_available(rows, ws.path("checkpoints", "sessions"), batch_partition_writer(table))
+    return sessions_of(spark.table(table))
+
+
 def watch_folder_console(spark: SparkSession, data_dir: str, num_rows: int = 10) -> DataFrame:
     """Lines of files arriving in inbox/device_events; each batch's first rows go to the console."""
     ws = new_workspace(spark, "console")
