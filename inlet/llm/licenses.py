@@ -1,14 +1,15 @@
 """Scans documents for licence notices, in DataFrame operations only.
 
-Every text is cut into lines and sentences; each of them, and each pair of
-neighbours, is a window. MinHash values of a window's word shingles retrieve
-the notices that share one, and the exact share of the notice's shingles that
-the window contains decides.
+A text is read as one row of words, so line breaks and sentences don't matter.
+A window begins at every word and is twice as long as the notice it is compared
+with. All word runs of all notices are looked up in the text, so no window that
+holds one is missed, and the exact share of the notice's runs that the window
+contains decides.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from inlet.llm.tables import let, read_table
@@ -30,59 +31,72 @@ NOTICES = [
 ]
 
 SHINGLE, CONTAINED = 5, 0.8
-#: One row per band. A notice that makes up 40 % of a window's shingles is retrieved with
-#: probability 1 - 0.6 ** 12 = 99.8 %, one that fills it always.
-BANDS = 12
-WINDOW_BREAK = r"(?<=[.!?])\s+|\s*\n\s*"
 
 
-def shingles(text: Column) -> Column:
-    """Hashes of the runs of SHINGLE words of a text, lower-cased and without marks; a shorter text is one run."""
-    starts = lambda words: F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE + 1, F.lit(1)))
-    runs = lambda words: F.transform(starts(words), lambda i: F.xxhash64(F.slice(words, i, SHINGLE)))
-    return let(F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " "), runs)
+def split_words(text: Column) -> Column:
+    """The words of a text, lower-cased and without marks."""
+    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
 
 
-def smallest(hashes: Column, seed: Column) -> Column:
-    return F.array_min(F.transform(hashes, lambda x: x.bitwiseXOR(seed)))
+def run_at(words: Column, place: Column, length: Column | int) -> Column:
+    """Hash of the ``length`` words from ``place``, counted from 0."""
+    return F.xxhash64(F.slice(words, place + 1, length))
 
 
-def band_values(hashes: Column) -> Column:
-    """For each band the smallest hash after the band's own scrambling."""
-    return F.array(*(smallest(hashes, F.xxhash64(F.lit(f"band {i}"))) for i in range(BANDS)))
+def _read_notices(spark: SparkSession, notices: list[tuple[str, str]]) -> list[Row]:
+    """``license, words, length, runs`` of each notice: its runs of SHINGLE words, or of all its words if it has fewer."""
+    rows = spark.createDataFrame(notices, "license string, notice string").select("license", split_words(F.col("notice")).alias("words"))
+    rows = rows.withColumn("length", F.least(F.size("words"), F.lit(SHINGLE)))
+    starts = F.sequence(F.lit(0), F.size("words") - F.col("length"))
+    return rows.withColumn("runs", F.array_distinct(F.transform(starts, lambda i: run_at(F.col("words"), i, F.col("length"))))).collect()
+
+
+def _known_runs(words: Column, notices: list[Row]) -> Column:
+    """``place, run`` of every run in a text that some notice has, in order of place for each length of run."""
+
+    def of_length(length: int) -> Column:
+        same = [n for n in notices if n["length"] == length]
+        firsts = {w for n in same for w in n["words"][: len(n["words"]) - length + 1]}
+        runs = {r for n in same for r in n["runs"]}
+        # the first word rules out most places before anything is hashed
+        places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(words, i).isin(firsts))
+        hashed = F.transform(places, lambda i: F.struct(i.alias("place"), run_at(words, i, length).alias("run")))
+        return F.filter(hashed, lambda x: x["run"].isin(runs))
+
+    return F.concat(*(of_length(n) for n in sorted({n["length"] for n in notices})))
+
+
+def _windows(known: Column, notice: Column) -> Column:
+    """``place, contained`` of the windows, beginning with a run of the notice, that hold CONTAINED of its runs."""
+    n_runs = F.size(notice["runs"])
+
+    def share(own: Column, first: Column, i: Column) -> Column:
+        ahead = F.filter(F.slice(own, i + 1, 2 * n_runs), lambda x: x["place"] < first["place"] + 2 * n_runs)
+        return F.size(F.array_distinct(F.transform(ahead, lambda x: x["run"]))) / n_runs
+
+    own = F.filter(known, lambda x: F.array_contains(notice["runs"], x["run"]))
+    shares = let(own, lambda own: F.transform(own, lambda x, i: F.struct(x["place"].alias("place"), share(own, x, i).alias("contained"))))
+    return F.filter(shares, lambda x: x["contained"] >= CONTAINED)
 
 
 def scan(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, license, contained, windows, first_window`` for each document and licence found in its whole text.
 
-    ``contained`` is the largest share of a notice's shingles in one window,
-    CONTAINED at least; ``windows`` counts the windows with a notice, and
-    ``first_window`` is the number of the first one. Documents without a notice,
-    null and empty texts give no rows; repeated rows count together.
+    ``contained`` is the largest share of a notice's runs in one window,
+    CONTAINED at least; ``windows`` counts the windows that begin with a run of a
+    notice and hold it, and ``first_window`` is the word, counted from 0, at which
+    the first one begins. Documents without a notice, null and empty texts give no
+    rows; repeated rows count together.
     """
-    spark = docs.sparkSession
-    known = spark.createDataFrame(notices, "license string, notice string").select("license", "notice", shingles(F.col("notice")).alias("parts"))
-    keys = known.withColumn("key", F.explode(band_values(F.col("parts"))))
-    wanted = F.lit([r["key"] for r in keys.select("key").collect()])  # BANDS values for each notice
-
-    lines = docs.select(id_col, F.split(text_col, WINDOW_BREAK).alias("lines"))
-    values = lines.withColumn("values", F.transform("lines", lambda line: let(shingles(line), band_values)))
-    both = lambda i: F.zip_with(F.get("values", i), F.coalesce(F.get("values", i + 1), F.get("values", i)), lambda a, b: F.least(a, b))
-    keys_at = lambda i: F.array_union(F.get("values", i), both(i))
-    places = F.filter(F.sequence(F.lit(0), F.size("values") - 1), lambda i: F.arrays_overlap(keys_at(i), wanted))
-    windows = values.select(id_col, "lines", "values", F.explode(places).alias("window")).select(
-        id_col,
-        "window",
-        F.concat_ws(" ", F.get("lines", F.col("window")), F.get("lines", F.col("window") + 1)).alias("words"),
-        F.explode(keys_at(F.col("window"))).alias("key"),
-    )
-    retrieved = windows.join(F.broadcast(keys), "key").dropDuplicates([id_col, "window", "notice"])
-    share = F.size(F.array_intersect("parts", shingles(F.col("words")))) / F.size("parts")
+    read = _read_notices(docs.sparkSession, notices)
+    wanted = F.array(*(F.struct(F.lit(n["license"]).alias("license"), F.lit(n["runs"]).alias("runs")) for n in read))
+    held = lambda known: F.transform(wanted, lambda n: F.struct(n["license"].alias("license"), _windows(known, n).alias("found")))
+    matches = let(let(split_words(F.col(text_col)), lambda words: _known_runs(words, read)), held)
+    found = docs.select(id_col, F.inline(F.filter(matches, lambda x: F.size(x["found"]) > 0)))
     return (
-        retrieved.withColumn("contained", share)
-        .where(F.col("contained") >= CONTAINED)
+        found.select(id_col, "license", F.inline("found"))
         .groupBy(id_col, "license")
-        .agg(F.max("contained").alias("contained"), F.countDistinct("window").alias("windows"), F.min("window").alias("first_window"))
+        .agg(F.max("contained").alias("contained"), F.countDistinct("place").alias("windows"), F.min("place").alias("first_window"))
     )
 
 

@@ -200,6 +200,14 @@ def test_license_notices_are_found_in_long_texts(spark):
     assert got == {(3, "Apache-2.0"), (4, "reserved"), (5, "MIT")}
 
 
+def test_license_notices_are_found_in_mid_text_and_over_many_lines(spark):
+    filler = "Nothing of the kind is written here at all. " * 50
+    long = "Permission is hereby granted,\n# free of charge,\n# to any person\n# obtaining a copy\n# of this software\n# and associated\n# documentation files"
+    texts = [filler + "Copyright 2024 Acme, all rights reserved, " + filler, filler + "All\nrights\nreserved\n" + filler, filler + long + "\n" + filler]
+    got = {(r.doc_id, r.license, r.contained, r.first_window) for r in licenses.scan(frame(spark, texts)).collect()}
+    assert got == {(0, "reserved", 1.0, 453), (1, "reserved", 1.0, 450), (2, "MIT", 1.0, 450)}
+
+
 def test_fingerprints_compare_edited_and_next_texts(spark):
     pick = random.Random(2)
     texts = [None, "", "one two"] + [" ".join(f"w{pick.randrange(5000)}" for _ in range(300)) for _ in range(20)]
