@@ -14,28 +14,53 @@ from pyspark.sql import functions as F
 
 from inlet.llm.tables import let, read_table
 
-#: Notices by licence, as they are commonly worded.
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+#: Notices by licence, as they are commonly worded. Where licences differ in one word or
+#: number, the notice is so short that this word is in more than a fifth of its runs.
 NOTICES = [
+    ("AGPL", "under the terms of the GNU Affero General Public License"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "under the Apache License 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("MIT", "Released under the MIT License"),
+    ("BSL-1.0", "under the Boost Software License, Version 1.0"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    *((f"CC-{k}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License") for k, name in CREATIVE_COMMONS.items()),
+    *((f"CC-{k}-4.0", f"Licensed under CC {k} 4.0") for k in CREATIVE_COMMONS),
+    ("EPL-2.0", "under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "under the terms of the Eclipse Public License v. 2.0"),
+    ("GPL-2.0", "under the GNU General Public License, version 2"),
+    ("GPL-3.0", "under the GNU General Public License, version 3"),
+    ("GPL", "under the terms of the GNU General Public License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("ISC", "under the ISC License"),
+    ("LGPL", "under the terms of the GNU Lesser General Public License"),
+    ("MIT", "under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "under the Mozilla Public License 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely"),
     ("reserved", "All rights reserved"),
 ]
 
 SHINGLE, CONTAINED = 5, 0.8
+#: Kana, ideographs and Hangul, which are written without spaces next to Latin words.
+UNSPACED = r"([\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af])"
 
 
 def split_words(text: Column) -> Column:
-    """The words of a text, lower-cased and without marks."""
-    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    """The words of a text, lower-cased and without marks; each UNSPACED character is a word."""
+    spaced = F.regexp_replace(F.lower(text), UNSPACED, " $1 ")
+    return F.split(F.trim(F.regexp_replace(spaced, r"[^\p{L}\p{N}]+", " ")), " ")
 
 
 def run_at(words: Column, place: Column, length: Column | int) -> Column:

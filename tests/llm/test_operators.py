@@ -208,6 +208,44 @@ def test_license_notices_are_found_in_mid_text_and_over_many_lines(spark):
     assert got == {(0, "reserved", 1.0, 453), (1, "reserved", 1.0, 450), (2, "MIT", 1.0, 450)}
 
 
+def test_license_scan_equals_exact_containment_in_all_windows(spark):
+    pick = random.Random(8)
+    split = lambda text: re.findall(r"[a-z0-9]+", text.lower())
+    texts = []
+    for _, notice in licenses.NOTICES * 6:  # whole notices and ones with words changed, left out or put in
+        said = split(notice)
+        for _ in range(pick.randint(0, 2)):
+            at = pick.randrange(len(said))
+            said[at : at + pick.randint(0, 1)] = pick.choices(["other", "2", "the"], k=pick.randint(0, 2))
+        texts.append(" ".join(pick.choices(["the", "license", "under", "all", "of"], k=pick.randint(0, 40)) + said + pick.choices(["rights", "terms", "3"], k=pick.randint(0, 40))))
+    expected = {}
+    for doc, text in enumerate(texts):
+        words = split(text)
+        for name, notice in licenses.NOTICES:
+            said = split(notice)
+            length = min(5, len(said))
+            runs = lambda of, length=length: [tuple(of[i : i + length]) for i in range(len(of) - length + 1)]
+            wanted, found = runs(said), runs(words)
+            share = max((len({*wanted} & {*found[i : i + 2 * len(wanted)]}) / len({*wanted}) for i in range(len(found))), default=0)
+            if share >= 0.8:
+                expected[doc, name] = max(share, expected.get((doc, name), 0))
+    assert len(expected) > 100
+    assert {(r.doc_id, r.license): r.contained for r in licenses.scan(frame(spark, texts)).collect()} == expected
+
+
+def test_license_notices_between_other_scripts_and_of_like_licenses(spark):
+    texts = [
+        "本软件" * 40 + "Released under the MIT License发布" + "本软件" * 40,
+        "word " * 300 + "and it is, as said, Released under the MIT License like the rest " + "word " * 300,
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "This is free and unencumbered software released into the public domain.",
+        "This work is licensed under the GNU General Public License, version 2",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+    ]
+    got = {(r.doc_id, r.license) for r in licenses.scan(frame(spark, texts)).collect()}
+    assert got == {(0, "MIT"), (1, "MIT"), (2, "MPL-2.0"), (3, "Unlicense"), (4, "GPL-2.0"), (5, "LGPL")}
+
+
 def test_fingerprints_compare_edited_and_next_texts(spark):
     pick = random.Random(2)
     texts = [None, "", "one two"] + [" ".join(f"w{pick.randrange(5000)}" for _ in range(300)) for _ in range(20)]
