@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from inlet.llm.components import connected_components
 from inlet.llm.tables import join_groups, let, matching, read_table, written
 
-#: Shorter lines, without outer spaces, are left alone.
+#: Shorter lines, without outer spaces, are left alone unless they are whole sentences.
 MIN_CHARS = 20
+#: Two words or more, or two kana or ideographs, up to a mark that ends a sentence.
+SENTENCE = r"^\P{L}*(\p{L}.*\s.*\p{L}|.*[\u3040-\u30ff\u3400-\u9fff]{2}).*[.!?。！？][\"'”’」』)）]*$"
 #: Groups of up to so many lines are compared pair by pair.
 SMALL_GROUP = 16
 
@@ -117,16 +119,18 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Returns the rows of ``docs`` with ``text_col`` rewritten and two new columns:
     ``n_lines`` and ``n_dropped``. Lines are equal when they are without outer
     spaces; they are nearly equal when a chain of single edits leads from one to
-    the other. First is the line with the smallest
-    document id, then the smallest place. Lines under MIN_CHARS characters stay,
-    null and empty texts stay as they are, and a document whose lines are all
-    repeats stays with an empty text. Ids should be unique: rows of one id lose
-    the same lines.
+    the other. First is the line with the smallest document id, then the smallest
+    place. Of the lines under MIN_CHARS characters, whole sentences are removed if
+    they are equal to an earlier one, and all others stay. Null and empty texts
+    stay as they are, and a document whose lines are all repeats stays with an
+    empty text. Ids should be unique: rows of one id lose the same lines.
     """
     line = F.trim("_line")
     lines = docs.select(id_col, F.posexplode(F.split(text_col, "\n")).alias("_place", "_line")).select(id_col, "_place", line.alias("line"))
-    lines = lines.where(F.length("line") >= MIN_CHARS).withColumn("id", F.unhex(F.md5("line")))
-    thin = written(lines.select(id_col, "_place", "id", F.transform(_segments("line"), lambda s: F.struct(s["key"], s["longer"])).alias("segments")), "lines")
+    long = F.length("line") >= MIN_CHARS
+    lines = lines.where(long | F.col("line").rlike(SENTENCE)).withColumn("id", F.unhex(F.md5("line")))
+    segments = F.when(long, F.transform(_segments("line"), lambda s: F.struct(s["key"], s["longer"])))  # none: only equal lines count
+    thin = written(lines.select(id_col, "_place", "id", segments.alias("segments")), "lines")
 
     keyed = thin.select("id", F.inline("segments").alias("key", "longer")).distinct()
     shared = keyed.join(_groups(keyed), "key", "left_semi").select("id").distinct()

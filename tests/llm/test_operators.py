@@ -117,6 +117,12 @@ def test_line_edits_and_dedup(spark):
     assert got[0].token_ids == "clash"
 
 
+def test_line_dedup_drops_equal_short_sentences(spark):
+    texts = ["今天天气很好。\nSee you soon.\n}\nYes.\nMenu one", "今天天气很好。\n今天天气不好。\nSee you soon.\nSee you soon!\n}\nYes.\nMenu one"]
+    rows = line_dedup.drop_repeated_lines(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], "今天天气不好。\nSee you soon!\n}\nYes.\nMenu one"]
+
+
 @pytest.mark.parametrize("edits", [1, 2])
 def test_bit_parallel_distance(spark, edits):
     pick = random.Random(4)
