@@ -126,7 +126,8 @@ def city_money_by_hour_watermarked(spark: SparkSession, data_dir: str, delay: st
 
     Two chained windowed aggregations in append mode: per (hour, city, user),
     then per (hour, city) over the first one's window time, so users are
-    counted exactly. An hour is written once the watermark passes its end.
+    counted exactly. An hour is written once the watermark passes its end, so the
+    newest hours stay out until later events arrive; ``city_money_by_hour`` has them.
     """
     ws = new_workspace(spark, "hourlywm")
     table = ws.table("city_hour_final")
