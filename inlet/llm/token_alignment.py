@@ -17,18 +17,20 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
+from inlet.llm.byte_bpe import SPLIT_PATTERN
 from inlet.llm.tables import read_table, text_slices, written
 from inlet.llm.token_counts import byte_letters
 
@@ -68,6 +70,18 @@ def row_product(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np
     return rows[first], columns[first], np.diff(first, append=len(rows))
 
 
+def byte_ranks(path: str) -> dict[bytes, int]:
+    """Bytes and id of each token in a byte-level BPE file whose ids follow the order of merges."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    vocab, code = spec["model"]["vocab"], {letter: byte for byte, letter in enumerate(byte_letters())}
+    merged = [vocab["".join(m.split(" ") if isinstance(m, str) else m)] for m in spec["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError(f"{path} doesn't number its tokens in the order of merges")
+    special = {t["content"] for t in spec["added_tokens"]}
+    return {bytes(code[c] for c in token): i for token, i in vocab.items() if token not in special}
+
+
 def overlap_links(size_a: np.ndarray, size_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of tokens that cover a common byte, for two lists of token sizes over the same bytes."""
     a, b = incidence(size_a), incidence(size_b)
@@ -92,25 +106,24 @@ class Aligner:
     """Aligned units of text and their figures, for a byte-level BPE file (A) and a sentencepiece model (B)."""
 
     def __init__(self, path_a: str, path_b: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-        self.a = Tokenizer.from_file(path_a)
-        self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=path_b)
-        code = {letter: byte for byte, letter in enumerate(byte_letters())}
-        vocab = self.a.get_vocab()
-        self.bytes_a = [b""] * (max(vocab.values()) + 1)
-        for token, i in vocab.items():
-            self.bytes_a[i] = bytes(code[c] for c in token) if all(c in code for c in token) else token.encode()
         as_bytes = lambda piece: bytes([int(piece[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", piece) else piece.replace("▁", " ").encode()
         self.bytes_b = [as_bytes(self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
-        self.size_a, self.size_b = (np.array([len(x) for x in y], np.int64) for y in (self.bytes_a, self.bytes_b))
+        ranks = byte_ranks(path_a)
+        self.a = tiktoken.Encoding("a", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.size_a = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.size_a[[*ranks.values()]] = [len(token) for token in ranks]
+        self.size_b = np.array([len(x) for x in self.bytes_b], np.int64)
+        ids = [b"%d" % i for i in range(max(len(self.size_a), len(self.size_b)))]
+        self.printed = [i + mark for mark in (b",", b"|", b";", b"\n") for i in ids]
         self.clear()
 
-    def clear(self) -> None:
-        """Forget all units."""
+    def clear(self, spelled: bool = True) -> None:
+        """Forget all units; ``spelled`` says whether to write out the groups of those to come."""
+        self.spelled = spelled
         self.number: dict[str, int] = {}
         self.ragged: set[str] = set()
-        self.groups: list[str] = []
+        self.groups: list[bytes] = []
         self.figures = np.zeros((0, 6), np.int64)  # bytes alike, n_a, n_b, n_groups, n_links, n_shared
         self.link_starts, self.pairs = np.zeros(1, np.int64), np.zeros(0, np.int64)
         self.rate(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))
@@ -131,35 +144,51 @@ class Aligner:
         self.totals = np.concatenate([self.totals, sums(values, np.diff(self.link_starts[len(self.totals) :]))])
         self.unknown = np.concatenate([self.unknown, ~hit])
 
+    def _ids_b(self, units: list[str]) -> tuple[list[int], list[bool]]:
+        """B's ids of units one after another, and which units they give back; others have no ids."""
+        ids = self.b.encode(" ".join(units), num_threads=1)
+        spell = lambda x: b"".join(map(self.bytes_b.__getitem__, x))
+        if spell(ids) == (" " + " ".join(units)).encode():
+            return ids, [True] * len(units)
+        each = self.b.encode(units, num_threads=1)
+        alike = [spell(x) == (" " + u).encode() for x, u in zip(each, units, strict=True)]
+        return [i for x, ok in zip(each, alike, strict=True) if ok for i in x], alike
+
     def learn(self, units: list[str]) -> None:
         """Align new units, each read as if a space stood before it."""
-        spaced = [" " + u for u in units]
-        ids_a = [e.ids for e in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
-        ids_b = self.b.encode(units, num_threads=1)
-        raw = [u.encode() for u in spaced]
-        joined = lambda ids, table: b"".join(map(table.__getitem__, ids))
-        alike = np.array([joined(x, self.bytes_a) == r and joined(y, self.bytes_b) == r for x, y, r in zip(ids_a, ids_b, raw, strict=True)], bool)
-        ids_a, ids_b = ([x if ok else [] for x, ok in zip(ids, alike, strict=True)] for ids in (ids_a, ids_b))
-        n_a, n_b = (np.array([len(x) for x in ids], np.int64) for ids in (ids_a, ids_b))
-        all_a, all_b = (np.fromiter((i for x in ids for i in x), np.int64) for ids in (ids_a, ids_b))
-
-        at_a, at_b = overlap_links(self.size_a[all_a], self.size_b[all_b])
-        links = np.bincount(np.repeat(np.arange(len(units)), n_a)[at_a], minlength=len(units))
+        plain, ragged = [u for u in units if u not in self.ragged], [u for u in units if u in self.ragged]
+        # plain units are encoded together, as they would be in a text
+        parts = [plain[i : i + 500] for i in range(0, len(plain), 500)] + [[u] for u in ragged]
+        coded = [self._ids_b(part) for part in parts]
+        units, alike = plain + ragged, np.array([ok for _, part in coded for ok in part], bool)
+        all_b = np.array([i for ids, _ in coded for i in ids], np.int64)
+        kept = [[u for u, ok in zip(part, fits, strict=True) if ok] for part, (_, fits) in zip(parts, coded, strict=True)]
+        all_a = np.concatenate([np.zeros(0, np.int64), *(self.a.encode_to_numpy(" " + " ".join(part)) for part in kept if part)]).astype(np.int64)
+        size_a, size_b = self.size_a[all_a], self.size_b[all_b]
+        ends = np.cumsum(np.array([len(u.encode()) + 1 for u in units]) * alike)
+        count = lambda places: np.diff(np.searchsorted(places, ends, "right"), prepend=0)
+        n_a, n_b = count(np.cumsum(size_a)), count(np.cumsum(size_b))
+        unit_of_a = np.repeat(np.arange(len(units)), n_a)
+
+        at_a, at_b = overlap_links(size_a, size_b)
+        links = np.bincount(unit_of_a[at_a], minlength=len(units))
         pairs = all_a[at_a] << 32 | all_b[at_b]
-
-        in_a, in_b = map(np.bincount, token_groups(self.size_a[all_a], self.size_b[all_b]))
-        unit_of_group = np.repeat(np.arange(len(units)), n_a)[np.cumsum(in_a) - 1]
+        group_a, group_b = token_groups(size_a, size_b)
+        in_a, in_b = np.bincount(group_a), np.bincount(group_b)
+        unit_of_group = unit_of_a[np.cumsum(in_a) - 1]
         n_groups = np.bincount(unit_of_group, minlength=len(units))
         shared = np.bincount(unit_of_group, in_a * in_b, minlength=len(units)).astype(np.int64)  # counted, as groups can be long
 
-        text_a, text_b = list(map(str, all_a.tolist())), list(map(str, all_b.tolist()))
-        a, b, texts = 0, 0, []
-        for k, m in zip(in_a.tolist(), in_b.tolist(), strict=True):
-            texts.append(",".join(text_a[a : a + k]) + "|" + ",".join(text_b[b : b + m]))
-            a, b = a + k, b + m
-        ends = np.cumsum(n_groups).tolist()
-        self.number.update(zip(units, range(len(self.groups), len(self.groups) + len(units)), strict=True))
-        self.groups += [";".join(texts[x:y]) for x, y in zip([0, *ends], ends, strict=False)]
+        self.number.update(zip(units, range(len(self.figures), len(self.figures) + len(units)), strict=True))
+        if self.spelled:
+            # "," follows an id within a group, "|" A's last one, ";" B's last one and a line feed that of the unit
+            mark_a = np.diff(group_a, append=-1) != 0
+            mark_b = 2 * (np.diff(group_b, append=-1) != 0)
+            mark_b[np.cumsum(n_b)[alike] - 1] = 3
+            order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+            places = np.concatenate([mark_a, mark_b]) * (len(self.printed) // 4) + np.concatenate([all_a, all_b])
+            lines = iter(b"".join(map(self.printed.__getitem__, places[order].tolist())).split(b"\n"))
+            self.groups += [next(lines) if ok else b"" for ok in alike.tolist()]
         self.figures = np.concatenate([self.figures, np.stack([alike, n_a, n_b, n_groups, links, shared], 1).astype(np.int64)])
         self.link_starts = np.concatenate([self.link_starts, self.link_starts[-1] + np.cumsum(links)])
         self.pairs = np.concatenate([self.pairs, pairs])
@@ -186,7 +215,7 @@ class Aligner:
         return np.concatenate([np.zeros(0, np.int64), *found]), np.array([len(x) for x in found], np.int64)
 
     def full(self) -> bool:
-        return len(self.groups) > MEMO_UNITS or len(self.pairs) > MEMO_LINKS
+        return len(self.figures) > MEMO_UNITS or len(self.pairs) > MEMO_LINKS
 
 
 @functools.cache
@@ -206,6 +235,7 @@ def pair_counts(docs: DataFrame, path_a: str, path_b: str, text_col: str = "text
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(path_a, path_b)
+        aligner.clear(spelled=False)
         times = np.zeros(0, np.int64)
 
         def counted() -> pa.RecordBatch:
@@ -218,9 +248,9 @@ def pair_counts(docs: DataFrame, path_a: str, path_b: str, text_col: str = "text
         for _, texts in text_slices(batches):
             if aligner.full():
                 yield counted()
-                aligner.clear()
+                aligner.clear(spelled=False)
                 times = np.zeros(0, np.int64)
-            found = np.bincount(aligner.units(texts)[0], minlength=len(aligner.groups))
+            found = np.bincount(aligner.units(texts)[0], minlength=len(aligner.figures))
             times = found + np.pad(times, (0, len(found) - len(times)))
         yield counted()
 
@@ -266,6 +296,7 @@ def align(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_id", tex
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, table = _aligner(path_a, path_b), rated.value
         if aligner.known is not table[0]:
+            aligner.clear()
             aligner.rate(*table)
         row = TaskContext.get().partitionId() << 40
         for ids, texts in text_slices(batches):
@@ -279,7 +310,7 @@ def align(docs: DataFrame, path_a: str, path_b: str, id_col: str = "doc_id", tex
             groups, rare = [], []
             for start, end, missing in zip((ends - sizes).tolist(), ends.tolist(), figures[:, 7].tolist(), strict=True):
                 own = units[start:end]
-                groups.append(hashlib.sha256(";".join(map(aligner.groups.__getitem__, own.tolist())).encode()).hexdigest() if end > start else "")
+                groups.append(hashlib.sha256(b";".join(map(aligner.groups.__getitem__, own.tolist()))).hexdigest() if end > start else "")
                 own = own[aligner.totals[own, 2] > 0].tolist() if missing else []
                 spans = [slice(aligner.link_starts[u], aligner.link_starts[u + 1]) for u in own]
                 rare.append([pair for span in spans for pair in aligner.pairs[span][aligner.unknown[span]].tolist()])
