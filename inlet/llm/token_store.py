@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from inlet.llm.tables import read_table, text_slices, written
+from inlet.llm.token_counts import WORD_END
 from inlet.workspace import shared_root
 
 VERSION = 1
@@ -43,7 +44,7 @@ SHARD_BYTES = 1 << 30
 #: Bits per id on each level of the hash, and levels before the rest is looked up by value.
 SPARSE, LEVELS = 2, 24
 #: Chunks of text that a worker remembers with their ids before it starts afresh.
-MEMO_CHUNKS = 500_000
+MEMO_CHUNKS = 1_000_000
 #: Documents next to each other in a shard are read together, up to so many bytes.
 READ_BYTES = 8 << 20
 
@@ -170,15 +171,29 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_file(path)
-        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        vocab = self.tokenizer.get_vocab()
+        self.width = 2 if max(vocab.values()) < 1 << 16 else 4
+        self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocab.items() if token.endswith(WORD_END)]] = True
         self.stems: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
 
+    def _encode_all(self, texts: list[str]) -> np.ndarray:
+        coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.array([i for e in coded for i in e.ids], f"<u{self.width}")
+
     def _learn(self, stems: set[str]) -> None:
+        """Encode new stems: plain words together, told apart by their last tokens, and others one by one."""
         new = [s for s in stems if s not in self.stems]
-        kind = f"<u{self.width}"
+        words = [s for s in new if s.isalpha()]
+        ids = self._encode_all([" ".join(words[i : i + 500]) for i in range(0, len(words), 500)])
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * self.width
+        if len(ends) == len(words):
+            joined, ends = ids.tobytes(), ends.tolist()
+            self.stems.update(zip(words, [joined[a:b] for a, b in zip([0, *ends], ends, strict=False)], strict=True))
+            new = [s for s in new if not s.isalpha()]
         coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.stems.update((s, np.array(e.ids, kind).tobytes()) for s, e in zip(new, coded, strict=True))
+        self.stems.update((s, np.array(e.ids, ids.dtype).tobytes()) for s, e in zip(new, coded, strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids, little-endian. Every distinct word is encoded once, without the mark behind it."""
