@@ -30,6 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Words and pre-tokens that a worker remembers with their ids before it starts afresh.
 MEMO_WORDS, MEMO_PIECES = 700_000, 700_000
+#: Rows are decoded together up to so many bytes; a longer row alone.
+DECODED_BYTES = 4 << 20
 
 
 class RankQueue:
@@ -201,8 +203,28 @@ class ByteBpe:
         """The bytes of ``ids``, joined, and where each id's bytes end."""
         length = self.token_length[ids]
         ends = np.cumsum(length)
-        total = int(ends[-1]) if len(ends) else 0
-        return self.token_bytes[np.repeat(self.token_start[ids] - ends + length, length) + np.arange(total)], ends
+        place = np.repeat((self.token_start[ids] - ends + length).astype(np.int32), length)
+        place += np.arange(len(place), dtype=np.int32)
+        return self.token_bytes[place], ends
+
+    def encode_lists(self, texts: list[str]) -> pa.ListArray:
+        """The ids of each whole text."""
+        coded = self.encode(texts)
+        ends = np.cumsum([0, *(len(x) // 4 for x in coded)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(coded), "<i4")))
+
+    def decode_lists(self, tokens: pa.ListArray) -> Iterator[tuple[int, pa.Array]]:
+        """The bytes of successive rows of ids, about ``DECODED_BYTES`` at a time, and where each part starts."""
+        rows = np.concatenate([[0], np.cumsum(tokens.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]).astype(np.int64)
+        ids = tokens.flatten().to_numpy(zero_copy_only=False)
+        sizes = np.concatenate([[0], np.cumsum(self.token_length[ids])])[rows]
+        start = 0
+        while start < len(tokens):
+            stop = max(int(np.searchsorted(sizes, sizes[start] + DECODED_BYTES, "right")) - 1, start + 1)
+            text, _ = self.decode(ids[rows[start] : rows[stop]])
+            offsets = pa.py_buffer((sizes[start : stop + 1] - sizes[start]).astype(np.int32))
+            yield start, pa.Array.from_buffers(pa.binary(), stop - start, [None, offsets, pa.py_buffer(text)])
+            start = stop
 
 
 def parse_ranks(lines: bytes) -> dict[bytes, int]:
@@ -226,10 +248,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(ranks_path)
         for ids, texts in text_slices(batches):
-            coded = coder.encode(texts)
-            ends = np.cumsum([0, *(len(x) // 4 for x in coded)]).astype(np.int32)
-            tokens = pa.array(np.frombuffer(b"".join(coded), "<i4"))
-            yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(pa.array(ends), tokens)], names=[id_col, "token_ids"])
+            yield pa.RecordBatch.from_arrays([ids, coder.encode_lists(texts)], names=[id_col, "token_ids"])
 
     key = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, F.col(text_col).cast("string")).mapInArrow(encode, f"`{id_col}` {key}, token_ids array<int>")
@@ -241,16 +260,28 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(ranks_path)
         for batch in batches:
-            tokens = batch.column("token_ids")
-            text, ends = coder.decode(tokens.flatten().to_numpy(zero_copy_only=False))
-            rows = np.cumsum([0, *tokens.value_lengths().fill_null(0).to_pylist()])
-            offsets = np.concatenate([[0], ends])[rows].astype(np.int32)
-            decoded = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(offsets), pa.py_buffer(text)])
-            yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=[*batch.schema.names, "decoded"])
+            for start, decoded in coder.decode_lists(batch.column("token_ids")):
+                part = batch.slice(start, len(decoded))
+                yield pa.RecordBatch.from_arrays([*part.columns, decoded], names=[*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())]))
 
 
+def round_trip(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``encode_texts`` and ``decode_ids`` in one step, so that a task needs one Python worker instead of two."""
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _coder(ranks_path)
+        for ids, texts in text_slices(batches):
+            tokens = coder.encode_lists(texts)
+            for start, decoded in coder.decode_lists(tokens):
+                columns = [ids.slice(start, len(decoded)), tokens.slice(start, len(decoded)), decoded]
+                yield pa.RecordBatch.from_arrays(columns, names=[id_col, "token_ids", "decoded"])
+
+    key = docs.schema[id_col].dataType.simpleString()
+    return docs.select(id_col, F.col(text_col).cast("string")).mapInArrow(both, f"`{id_col}` {key}, token_ids array<int>, decoded binary")
+
+
 def corpus_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; return digests of its ids and of the decoded bytes.
 
@@ -258,8 +289,7 @@ def corpus_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     joined by commas) and ``decoded_sha256``.
     """
     ranks_path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
-    encoded = encode_texts(read_table(spark, tables_dir, "documents"), ranks_path)
-    return decode_ids(encoded, ranks_path).select(
+    return round_trip(read_table(spark, tables_dir, "documents"), ranks_path).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from inlet.llm import exact_dedup, fingerprints, language, licenses, line_dedup, ngram_join, packing, token_counts, toxicity
-from inlet.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_ids, encode_texts, parse_ranks
+from inlet.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_ids, encode_texts, parse_ranks, round_trip
 from inlet.llm.components import connected_components
 from inlet.workspace import new_workspace
 
@@ -90,6 +90,7 @@ def test_byte_bpe_equals_tiktoken_and_decodes_back(spark):
     for i, text in enumerate(texts):
         assert rows[i].token_ids == library.encode_ordinary(text or "")
         assert bytes(rows[i].decoded).decode() == (text or "")
+    assert {r.doc_id: r for r in round_trip(frame(spark, texts), path).collect()} == rows
 
 
 def test_byte_bpe_with_a_rank_below_the_one_before():
