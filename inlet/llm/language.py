@@ -8,16 +8,16 @@ network is trained in numpy on labelled texts and applied in batches.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inlet.llm.tables import read_table, text_slices
+from inlet.llm.tables import in_one_task, read_table, text_slices
 from inlet.llm.toxicity import held_out
 
 #: The network is trained on at most so many texts of each language.
@@ -26,7 +26,7 @@ WINDOW, BATCH = 192, 256
 WIDTHS, FILTERS, EMBEDDING = (2, 3, 4, 5), 8, 8
 UNDETERMINED = "und"
 
-_letter = re.compile(r"[^\W\d_]").search
+_letter = regex.compile(r"\p{L}").search
 
 
 def windows(data: bytes) -> np.ndarray:
@@ -134,8 +134,7 @@ def train_on_documents(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
         picked = part if picked is None else picked.unionByName(part)
     if picked is None:
         return train([""], [UNDETERMINED], epochs=0)
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").orderBy("doc_id").select("text", "lang").toPandas()
-    return train(rows["text"].tolist(), rows["lang"].tolist())
+    return in_one_task(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"), train, "doc_id")
 
 
 def predict(docs: DataFrame, network: ByteNetwork, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

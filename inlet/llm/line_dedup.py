@@ -117,7 +117,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Keep the first of all equal or nearly equal lines of a corpus and remove the others.
 
     Returns the rows of ``docs`` with ``text_col`` rewritten and two new columns:
-    ``n_lines`` and ``n_dropped``. Lines are equal when they are without outer
+    ``n_lines`` and ``n_dropped``, unless ``docs`` has columns of these names,
+    which keep their values. Lines are equal when they are without outer
     spaces; they are nearly equal when a chain of single edits leads from one to
     the other. First is the line with the smallest document id, then the smallest
     place. Of the lines under MIN_CHARS characters, whole sentences are removed if
@@ -145,10 +146,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     split = F.split(text_col, "\n")
     kept = F.array_join(F.filter(split, lambda x, i: ~F.array_contains("_dropped", i)), "\n")
+    counts = {"n_lines": F.coalesce(F.size(split), F.lit(0)), "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0))}
     return docs.join(dropped, id_col, "left").select(
         *(F.when(F.col("_dropped").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text_col else F.col(c) for c in docs.columns),
-        F.coalesce(F.size(split), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("_dropped"), F.lit(0)).alias("n_dropped"),
+        *(count.alias(c) for c, count in counts.items() if c not in docs.columns),
     )
 
 

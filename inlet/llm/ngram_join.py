@@ -28,6 +28,8 @@ WORDS = 5
 #: Columns of more documents are handled apart from the others.
 WIDE_COLUMN = 32
 SKETCH_BITS = 1024
+#: The matrix is cut into blocks of about so many entries, each held by one task.
+BLOCK_SHINGLES = 4_000_000
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -216,7 +218,8 @@ def link_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     ``sets`` has the ``size`` and ``sketch`` of each ``doc_id``.
     """
     known = lambda side: sets.select(F.col("doc_id").alias(side), F.struct("size", "sketch").alias(f"set_{side}"))
-    blocks = max(8, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_shingles = sets.agg(F.sum("size")).first()[0] or 0
+    blocks = max(8, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_shingles // BLOCK_SHINGLES)
     schema = "a long, b long, size_a long, size_b long, shared long, column long"
     product = written(incidence_blocks(docs, blocks).groupBy("block").applyInArrow(_block_product, schema), "product")
     wide = product.where("column IS NOT NULL").select(F.col("a").alias("doc"), F.col("size_a").alias("size"), "column")
@@ -247,11 +250,13 @@ def link_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     order, all_columns = Window.partitionBy("doc").orderBy("column"), Window.partitionBy("doc")
     must = F.greatest(F.floor(F.col("size") / 5) - 1, F.lit(1))
     members = members.withColumn("early", F.row_number().over(order) <= F.count("*").over(all_columns) - must + 1).where("early")
+    members = members.withColumn("columns", F.collect_list("column").over(all_columns))
     mixed = members.groupBy("column").agg(F.countDistinct("group_doc").alias("n")).where("n > 1").select("column")
     members = members.join(mixed, "column", "left_semi").join(known("doc"), "doc")
-    left, right = (members.select("column", *(F.col(c).alias(f"{c}_{s}") for c in ("doc", "set_doc", "group_doc"))) for s in "ab")
+    left, right = (members.select("column", *(F.col(c).alias(f"{c}_{s}") for c in ("doc", "set_doc", "group_doc", "columns"))) for s in "ab")
     other = (F.col("doc_a") < F.col("doc_b")) & (F.col("group_doc_a") != F.col("group_doc_b"))
-    crossing = left.join(right, (left["column"] == right["column"]) & other & _may_be_alike("set_doc_a", "set_doc_b"))
+    once = F.array_min(F.array_intersect("columns_a", "columns_b")) == left["column"]  # a pair meets in one of its columns only
+    crossing = left.join(right, (left["column"] == right["column"]) & other & _may_be_alike("set_doc_a", "set_doc_b") & once)
     rest = written(apart.union(crossing.select("doc_a", "doc_b")).distinct(), "other_pairs")
     return groups if rest.isEmpty() else connected_components(links.union(_alike(rest, docs)))
 

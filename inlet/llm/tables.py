@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
 import uuid
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute
@@ -25,6 +27,23 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_one_task(sample: DataFrame, fit: Callable[..., Any], order: str) -> Any:
+    """What ``fit`` makes of a bounded sample, called in one task with a list for each column.
+
+    Rows come sorted by the column ``order``, which is left out. Only the
+    pickled result reaches the driver.
+    """
+    columns = [c for c in sample.columns if c != order]
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [batch.select(columns).to_pydict() for batch in batches]
+        result = fit(*([x for part in rows for x in part[c]] for c in columns))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(result)], pa.binary())], names=["result"])
+
+    found = sample.repartition(1).sortWithinPartitions(order).mapInArrow(fitted, "result binary").first()
+    return pickle.loads(found[0]) if found else fit(*([] for _ in columns))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a folder of Parquet tables."""
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")

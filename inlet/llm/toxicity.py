@@ -10,9 +10,8 @@ posterior labels, and scores whole texts at scale.
 
 from __future__ import annotations
 
-import functools
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -21,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inlet.llm.tables import read_table, text_slices
+from inlet.llm.tables import in_one_task, read_table, text_slices
 
 #: The classifier is fitted on at most so many texts with the label 0 and with the label 1.
 SAMPLE_PER_LABEL = (6000, 1500)
@@ -30,6 +29,7 @@ THRESHOLD = 0.7
 PREFIX_LENGTHS = (4, 5, 6)
 MEMO_WORDS = 1_000_000
 
+_NO_TERMS: frozenset[str] = frozenset()
 _letters = re.compile(r"[^\W\d_]+").findall
 _shouting = re.compile(r"\b[^\W\d_a-zà-ÿ]{3,}\b").search
 _marks = re.compile(r"[!?]{2,}").search
@@ -56,7 +56,8 @@ class ToxicityModel:
             memo.clear()
         chunks = [text.split() for text in texts]
         for chunk in set().union(*chunks).difference(memo):
-            memo[chunk] = frozenset(t for word in _letters(chunk.lower()) for t in word_terms(word) if t in self.weights)
+            found = [t for word in _letters(chunk.lower()) for t in word_terms(word) if t in self.weights]
+            memo[chunk] = frozenset(found) if found else _NO_TERMS
         out = []
         for text, words in zip(texts, chunks, strict=True):
             found = frozenset().union(*filter(None, map(memo.__getitem__, words)))
@@ -75,18 +76,25 @@ def mine_terms(texts: list[str], labels: list[int], support: int = 4, margin: fl
     be expected among all candidates, by a factor of e to the power ``margin``.
     Longer terms that a shorter one covers are left out.
     """
-    around, in_texts = defaultdict(set), (Counter(), Counter())
-    terms = functools.cache(word_terms)
+    toxic_words = [_letters(text.lower()) for text, label in zip(texts, labels, strict=True) if label]
+    occurrences, in_toxic, in_clean = Counter(), Counter(), Counter()
+    for words in toxic_words:
+        occurrences.update(t for word in words for t in word_terms(word))
+        in_toxic.update({t for word in set(words) for t in word_terms(word)})
+    # only terms of toxic texts are counted in clean ones, and only those that still qualify get their surroundings listed
+    kept = {t for t, n in occurrences.items() if n >= support}
     for text, label in zip(texts, labels, strict=True):
-        words = _letters(text.lower())
-        if label:
-            for before, word, after in zip(["", *words], words, [*words[1:], ""], strict=False):
-                for term in terms(word):
+        if not label:
+            in_clean.update({t for word in set(_letters(text.lower())) for t in word_terms(word)} & kept)
+    around = {t: set() for t in kept if in_toxic[t] > 0.97 * (in_toxic[t] + in_clean[t])}
+    for words in toxic_words:
+        for before, word, after in zip(["", *words], words, [*words[1:], ""], strict=False):
+            for term in word_terms(word):
+                if term in around:
                     around[term].add((before, after))
-        in_texts[bool(label)].update({term for word in set(words) for term in terms(word)})
-    share, needed, good = np.mean(labels), np.log(max(len(around), 1)) + margin, set()
+    share, needed, good = np.mean(labels), np.log(max(len(occurrences), 1)) + margin, set()
     for term, places in around.items():
-        toxic, clean = min(in_texts[1][term], len(places)), in_texts[0][term]
+        toxic, clean = min(in_toxic[term], len(places)), in_clean[term]
         part = toxic / (toxic + clean)
         surprise = toxic * np.log(part / share) + (clean * np.log((1 - part) / (1 - share)) if clean else 0)
         if len(places) >= support and part > 0.97 and surprise >= needed:
@@ -129,9 +137,8 @@ def fit(texts: list[str], labels: list[int], lexicons: int = 40) -> ToxicityMode
         return ToxicityModel()
     column = {t: i for i, t in enumerate(terms)}
     hits = np.zeros((len(texts), len(terms) + 3), np.float32)
-    columns = functools.cache(lambda word: [column[t] for t in word_terms(word) if t in column])
     for row, text in enumerate(texts):
-        found = {i for word in set(_letters(text.lower())) for i in columns(word)}
+        found = {column[t] for word in set(_letters(text.lower())) for t in word_terms(word) if t in column}
         hits[row, [*found]] = 1
         hits[row, -3:] = bool(found), bool(_shouting(text)), bool(_marks(text))
     # terms are dealt over lexicons by frequency, so that each lexicon votes on many texts
@@ -161,8 +168,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, per_label: tuple[int, int]
     known = labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     picked = [known.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for y, n in enumerate(per_label)]
     picked = F.broadcast(picked[0].unionByName(picked[1]))  # sum(per_label) rows at most
-    rows = docs.where("text IS NOT NULL").select("doc_id", "text").join(picked, "doc_id").select("text", "toxic").toPandas()
-    return fit(rows["text"].tolist(), rows["toxic"].tolist())
+    return in_one_task(docs.where("text IS NOT NULL").select("doc_id", "text").join(picked, "doc_id"), fit, "doc_id")
 
 
 def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
