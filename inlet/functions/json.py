@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from .text import is_blank, strip_bom
 
@@ -77,6 +77,43 @@ def json_shape(text: Column, corrupt: Column | None = None) -> Column:
     return F.when(text.isNull(), F.lit(None).cast("string")).otherwise(classified)
 
 
+def numbers_as_text(text: Column) -> Column:
+    """The JSON text with every number in quotes, so that parsing it as a string gives the number as it was sent."""
+    string = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    return F.regexp_replace(text, rf'(?s)\G((?:[^"0-9-]++|{string})*+)(-?[0-9][0-9.eE+-]*+)', '$1"$2"')
+
+
+def parse_exact(text: Column, schema: StructType) -> Column:
+    """``parse_declared``, but numbers given for STRING fields keep the text that was sent.
+
+    Spark reads such a number as a double first, which turns 1.50 into 1.5.
+    """
+    t = strip_bom(text)
+
+    def merged(parsed: Column, quoted: Column, struct: StructType) -> list[Column]:
+        fields = []
+        for field in struct.fields:
+            value, as_sent = parsed.getField(field.name), quoted.getField(field.name)
+            if isinstance(field.dataType, StructType):
+                value = F.when(value.isNotNull(), F.struct(*merged(value, as_sent, field.dataType)))
+            elif isinstance(field.dataType, StringType):
+                value = F.when(value.rlike(r"\A[\[{]"), value).otherwise(F.coalesce(as_sent, value))
+            fields.append(value.alias(field.name))
+        return fields
+
+    return F.struct(*merged(parse_declared(t, schema), parse_declared(numbers_as_text(t), schema), schema))
+
+
+def is_whole_number(text: Column) -> Column:
+    """Whether the text of a JSON number, in any notation, stands for a whole number."""
+    part = lambda group: F.regexp_extract(text, r"\A-?(\d+)(?:\.(\d+))?(?:[eE]([+-]?\d+))?\z", group)
+    digits = F.concat(part(1), part(2))
+    significant = F.length(F.regexp_replace(digits, r"0+\z", ""))
+    exponent = F.when(part(3) == "", 0).otherwise(part(3).try_cast("int"))
+    # places after the decimal point that hold something other than zero
+    return (digits != "") & ((significant == 0) | (F.length(part(2)) - exponent - (F.length(digits) - significant) <= 0))
+
+
 def strict_whole_decimal(text: Column, field: str, lenient_value: Column) -> tuple[Column, Column]:
     """Value and fit flag of a JSON number field that must be a whole number.
 
@@ -86,9 +123,9 @@ def strict_whole_decimal(text: Column, field: str, lenient_value: Column) -> tup
     Returns ``(value or null, fits)``.
     """
     t = strip_bom(text)
-    as_double = F.from_json(t, f"`{field}` DOUBLE").getField(field)
-    as_text = F.from_json(t, f"`{field}` STRING").getField(field)
-    whole = lenient_value.isNotNull() & as_double.isNotNull() & (lenient_value.cast("double") == as_double)
+    is_number = F.from_json(t, f"`{field}` DOUBLE").getField(field).isNotNull()
+    as_text = F.from_json(numbers_as_text(t), f"`{field}` STRING").getField(field)
+    whole = lenient_value.isNotNull() & is_number & F.coalesce(is_whole_number(as_text), F.lit(False))
     fits = as_text.isNull() | whole
     return F.when(whole, lenient_value), fits
 

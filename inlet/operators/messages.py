@@ -14,9 +14,11 @@ from ..functions.json import (
     MEMBER_DDL,
     json_shape,
     parse_declared,
+    parse_exact,
     strict_whole_decimal,
 )
-from ..functions.text import payload_text
+from ..functions.text import payload_text, strip_bom
+from .schema import parse_ddl
 
 DEVICE_FIELDS = ["ip", "hostname", "user", "city", "money", "phone"]
 LANDED_FIELDS = ["user", "money", "city", "phone"]
@@ -98,6 +100,22 @@ def parse_members(messages: DataFrame) -> DataFrame:
     )
 
 
+def parse_lines(lines: DataFrame, schema: str, text_col: str = "line") -> DataFrame:
+    """Parse JSON lines against a schema given beforehand; blank lines are skipped.
+
+    Adds the schema's fields and ``bad_line``. A value that doesn't fit its type
+    makes only that field null. The line is then kept in ``bad_line`` as it was,
+    and so is one that isn't one JSON object, all of whose fields are null.
+    """
+    text = F.regexp_replace(strip_bom(F.trim(F.regexp_replace(text_col, r"\A\s+", ""))), r"\A\s+|\s+\z", "")
+    rows = lines.withColumn("_t", text).where("_t <> ''").withColumn("_p", parse_declared(F.col("_t"), schema))
+    is_object = json_shape(F.col("_t"), F.col(f"_p.{CORRUPT}")) == "object"
+    exact = parse_exact(F.col("_t"), parse_ddl(schema))
+    fields = [F.when(is_object, exact.getField(c)).alias(c) for c in parse_ddl(schema).fieldNames()]
+    bad = ~is_object | F.col(f"_p.{CORRUPT}").isNotNull()
+    return rows.select(*lines.columns, *fields, F.when(bad, F.col(text_col)).alias("bad_line"))
+
+
 def decode_messages(messages: DataFrame, decoder: Callable[[Column], Column] | None = None, schema: str | None = None) -> DataFrame:
     """Decode payload text with a caller's decoder into the fields of its struct.
 
@@ -141,6 +159,7 @@ __all__ = [
     "decode_messages",
     "landed_events",
     "parse_device_events",
+    "parse_lines",
     "parse_members",
     "quarantine_reason",
     "quarantined",

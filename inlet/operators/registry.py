@@ -28,6 +28,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from ..functions.json import is_whole_number, json_shape
 from ..functions.text import payload_text, strip_bom
 from .schema import leaf_paths, parse_ddl
 
@@ -116,8 +117,7 @@ def _fits(node: Column, kind: Column, dt: DataType) -> Column:
         return numeric
     if isinstance(dt, DecimalType):
         as_dec = F.try_variant_get(node, "$", f"decimal({dt.precision},{dt.scale})")
-        as_dbl = F.try_variant_get(node, "$", "double")
-        whole = as_dec.isNotNull() & (as_dec.cast("double") == as_dbl)
+        whole = as_dec.isNotNull() & is_whole_number(F.to_json(node))
         return numeric & whole if dt.scale == 0 else numeric & as_dec.isNotNull()
     if isinstance(dt, BooleanType):
         return kind == "BOOLEAN"
@@ -160,7 +160,7 @@ def _check_columns(schema: StructType) -> tuple[Column, Column]:
 def _validate(messages: DataFrame, cases: list[tuple[Column, StructType]]) -> DataFrame:
     text = strip_bom(payload_text(F.col("msg_value")))
     df = messages.withColumn("_t", text).withColumn("_v", F.try_parse_json(F.col("_t")))
-    is_object = F.coalesce(F.json_object_keys(F.col("_t")).isNotNull(), F.lit(False))
+    is_object = F.coalesce(json_shape(F.col("_t")) == "object", F.lit(False))
     empty = F.array().cast("array<string>")
     mism, unk = empty, empty
     for condition, schema in reversed(cases):

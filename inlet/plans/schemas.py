@@ -15,18 +15,21 @@ from ..catalog.tables import create_empty_table, table_schema
 from ..functions.json import parse_declared
 from ..functions.text import payload_text
 from ..operators import inference, registry
-from ..operators.messages import classify_messages, landed_events, parse_device_events
+from ..operators.messages import classify_messages, landed_events, parse_device_events, parse_lines
 from ..operators.schema import leaf_paths, merge_paths_known_wins, merge_strict, select_fields, unite_by_name
 from ..sinks.tables import spread_for_write
 from ..sources import table_path
 from ..sources.folders import folder_lines
 from ..sources.topics import distinct_messages, read_topic_log, subscribe
 from ..streaming.evolving import EvolvingIngest
+from ..streaming.topic_tables import TopicTables
 from ..workspace import new_workspace
 from .guards import RefusalMissing, must_fail
 from .landing import device_events
 
 SAMPLES_FOLDER = "inbox/samples"
+SAMPLES_DDL = "a STRING, z DOUBLE, tags ARRAY<STRING>, t STRING, meta STRUCT<k: BIGINT>"
+JSON_TOPICS = ("device_events", "member_profiles", "ops_heartbeat")
 PREVIEW_ROWS = 5
 PREVIEW_WIDTH = 20
 
@@ -56,6 +59,24 @@ def registered_schema(spark: SparkSession, data_dir: str, topic: str, version: i
     return None if row is None else StructType.fromDDL(row[0])
 
 
+def land_topics_by_registry(spark: SparkSession, data_dir: str, topics: tuple[str, ...] = JSON_TOPICS) -> DataFrame:
+    """Land every JSON topic in a table of its own, with the columns that its current schema declares."""
+    rows = registry.latest_schemas(_registry(spark, data_dir)).where(F.col("topic").isin(*topics)).collect()  # one row for each topic
+    schemas = {r["topic"]: (r["version"], StructType.fromDDL(r["schema_ddl"])) for r in rows}
+    job = TopicTables(spark, table_path(data_dir, "topic_messages"), new_workspace(spark, "topics"), schemas)
+    job.run()
+    return job.landed()
+
+
+def load_json_with_preset_schema(spark: SparkSession, data_dir: str, folder: str = SAMPLES_FOLDER, schema: str = SAMPLES_DDL) -> DataFrame:
+    """Load a folder's JSON lines into a table whose schema is known beforehand, keeping lines that don't fit."""
+    lines = spark.read.parquet(table_path(data_dir, "landed_lines")).where(F.col("folder") == folder)
+    rows = parse_lines(lines, schema)
+    table = new_workspace(spark, "preset").table("samples")
+    rows.select("file_name", "file_ts", "line_no", "a", "z", "tags", "t", F.col("meta.k").alias("meta_k"), "bad_line").write.saveAsTable(table)
+    return spark.table(table)
+
+
 def schema_version_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each registered version only adds fields to the one before it."""
     return registry.version_compat(spark, _registry(spark, data_dir))
