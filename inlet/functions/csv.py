@@ -22,6 +22,12 @@ CSV_OPTIONS = {
 }
 
 
+def is_csv_record(text: Column) -> Column:
+    """Whether the text is one record: quoted fields close and end there, and line breaks are only inside them."""
+    quoted, plain = r'"[^"]*+(?:""[^"]*+)*+"', r'[^",\r\n][^,\r\n]*+'
+    return text.rlike(rf"\A(?:{quoted}|{plain})?+(?:,(?:{quoted}|{plain})?+)*+\z")
+
+
 def decode_csv(text: Column, field_names: list[str]) -> Column:
     """Struct of string fields decoded from one CSV record."""
     ddl = ", ".join(f"`{n}` STRING" for n in field_names)
@@ -30,5 +36,5 @@ def decode_csv(text: Column, field_names: list[str]) -> Column:
 
 def whole_decimal_from_text(text: Column) -> Column:
     """DECIMAL(38,0) of text holding a whole number of at most 38 digits, else null."""
-    digits = F.regexp_like(text, F.lit(r"^[+-]?[0-9]+$"))
+    digits = F.regexp_like(text, F.lit(r"\A-?[0-9]{1,38}\z"))
     return F.when(digits, text.try_cast("decimal(38,0)"))

@@ -27,7 +27,7 @@ def member_changes(messages: DataFrame) -> DataFrame:
     )
     key_text = F.col("msg_key").cast("string")
     deletes = messages.where(F.col("msg_value").isNull()).select(
-        F.when(F.regexp_like(key_text, F.lit(r"^[0-9]{1,38}$")), key_text.cast("decimal(38,0)")).alias("id"),
+        F.when(F.regexp_like(key_text, F.lit(r"\A[0-9]{1,38}\z")), key_text.cast("decimal(38,0)")).alias("id"),
         F.lit(None).cast("string").alias("name"),
         F.lit(None).cast("string").alias("address"),
         "msg_ts",

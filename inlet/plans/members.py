@@ -7,10 +7,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.json import encode_json
 from ..operators.members import cut_cell, latest_members, member_changes, member_versions
 from ..operators.messages import decode_member_csv, parse_members
+from ..sinks.topics import publish_in_order, read_topic
 from ..sources import table_path
 from ..sources.topics import distinct_messages, read_topic_log, stream_topic_log, subscribe
+from ..streaming.csv_members import CsvMemberIngest
 from ..streaming.members import MemberTable
 from ..streaming.runner import batch_partition_writer, create_batch_table, run_available
 from ..workspace import new_workspace
@@ -72,6 +75,30 @@ def latest_member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.members()
 
 
+def republish_members_by_partition(spark: SparkSession, data_dir: str, n_partitions: int = 8) -> DataFrame:
+    """Publish member updates and deletes to another topic, all of a member's to one partition and in their order.
+
+    The partition is the id modulo the number of partitions. Returns the sink
+    topic read back.
+    """
+    log = read_topic_log(spark, table_path(data_dir, "topic_messages"))
+    changes = member_changes(distinct_messages(subscribe(log, ["member_profiles"])))
+    value = F.when(~F.col("deleted"), encode_json(F.struct("name", "id", "address")))
+    messages = changes.select(
+        "part_no", "msg_offset", F.pmod("id", F.lit(n_partitions)).cast("int").alias("partition"), F.col("id").cast("string").alias("key"), value.alias("value")
+    )
+    folder = new_workspace(spark, "members_by_partition").path("topic")
+    publish_in_order(messages, folder, "members_by_id", ["msg_offset", "part_no"], n_partitions)
+    return read_topic(spark, folder).select("part_no", "msg_offset", F.col("partition").alias("sink_part_no"), "key", "value")
+
+
+def land_member_profiles_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the CSV member topic in a table partitioned by address, and read the table back."""
+    job = CsvMemberIngest(spark, table_path(data_dir, "topic_messages"), new_workspace(spark, "csv_members"))
+    job.run()
+    return job.landed()
+
+
 def latest_member_profile_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same member table computed in one batch pass over the topic."""
     log = read_topic_log(spark, table_path(data_dir, "topic_messages"))

@@ -136,11 +136,11 @@ def replace_batch(spark: SparkSession, rows: DataFrame, table: str) -> None:
 
 
 def land_batch_rows(
-    spark: SparkSession, rows: DataFrame, table: str, batch_col: str, batch: str, replayed: bool, cap: int
+    spark: SparkSession, rows: DataFrame, table: str, batch_col: str, batch: str, replayed: bool, cap: int | None
 ) -> None:
     """Add one batch's rows to a partitioned table whose ``batch_col`` is an ordinary column.
 
-    A write touching more than ``cap`` partitions is refused. With
+    A write touching more than ``cap`` partitions, if given, is refused. With
     ``replayed``, an earlier attempt may have written some or all of the
     rows: the partitions they belong to are then rewritten with the other
     batches' rows and this batch's, so each row is there once. Other
@@ -152,10 +152,13 @@ def land_batch_rows(
     if not replayed:
         spread_by_size(spark, aligned, parts, cap=cap).write.insertInto(table)
         return
-    check_partition_cap(aligned, parts, cap)
+    touched = aligned.select(*parts).distinct()
+    if cap is not None:
+        check_partition_cap(aligned, parts, cap)
+        touched = F.broadcast(touched)  # at most ``cap`` rows
     spark.catalog.refreshTable(table)
     others = spark.table(table).where(F.col(batch_col) != batch).alias("o")
-    touched = F.broadcast(aligned.select(*parts).distinct()).alias("t")  # at most ``cap`` rows
+    touched = touched.alias("t")
     same = F.lit(True)
     for p in parts:
         same = same & F.col(f"o.{p}").eqNullSafe(F.col(f"t.{p}"))

@@ -22,11 +22,30 @@ def _as_message(rows: DataFrame, topic: str) -> DataFrame:
     return rows.select(F.lit(topic).alias("topic"), key.alias("key"), F.col("value").cast("binary").alias("value"), *extra)
 
 
+def publish_in_order(
+    rows: DataFrame, folder: str, topic: str, order: list[str], n_partitions: int, transport: str = "file", kafka_options: dict | None = None
+) -> None:
+    """Publish rows to the sink partition that their ``partition`` column names, each partition's in ``order``.
+
+    ``partition`` counts from 0 to ``n_partitions - 1``; another value is an
+    error. One task writes all of a partition, as its order demands.
+    """
+    number = F.col("partition")
+    checked = F.when(number.between(0, n_partitions - 1), number).otherwise(F.raise_error(F.lit(f"partition isn't in 0 to {n_partitions - 1}")).cast("int"))
+    placed = rows.withColumn("partition", checked.cast("int")).repartitionById(n_partitions, "partition")
+    publish(placed.sortWithinPartitions(*order), folder, topic, transport, kafka_options)
+
+
+def _for_kafka(messages: DataFrame) -> DataFrame:
+    """The columns that Spark's Kafka sink takes; without ``partition``, it chooses one by the key."""
+    return messages.select("topic", "key", "value", *(F.col(c).cast("int") for c in messages.columns if c == "partition"))
+
+
 def publish(rows: DataFrame, folder: str, topic: str, transport: str = "file", kafka_options: dict | None = None) -> None:
     """Publish a batch of rows to a sink topic."""
     msgs = _as_message(rows, topic)
     if transport == "kafka":
-        msgs.select("topic", "key", "value").write.format("kafka").options(**(kafka_options or {})).save()
+        _for_kafka(msgs).write.format("kafka").options(**(kafka_options or {})).save()
         return
     msgs.write.mode("append").parquet(folder)
 
@@ -36,7 +55,7 @@ def publish_stream(rows: DataFrame, folder: str, topic: str, checkpoint: str, tr
     msgs = _as_message(rows, topic)
     if transport == "kafka":
         return (
-            msgs.select("topic", "key", "value").writeStream.format("kafka")
+            _for_kafka(msgs).writeStream.format("kafka")
             .options(**(kafka_options or {})).option("checkpointLocation", checkpoint).start()
         )
 
