@@ -47,6 +47,20 @@ def latest_schemas(registry: DataFrame) -> DataFrame:
     return chosen.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
+def schema_periods(registry: DataFrame) -> DataFrame:
+    """When which schema was current: ``topic, since, until, version, schema_ddl``; the last ``until`` is null.
+
+    A period starts with each registration, and its schema is the one that
+    ``latest_schemas`` picks from what was registered by then.
+    """
+    known = registry.where(F.col("schema_ddl").isNotNull())
+    starts = known.select("topic", F.col("registered_at").alias("since")).distinct()
+    best = Window.partitionBy("topic", "since").orderBy(F.desc("version"), F.desc("registered_at"), "schema_ddl")
+    picked = starts.join(known, "topic").where("registered_at <= since").withColumn("_n", F.row_number().over(best)).where("_n = 1")
+    until = F.lead("since").over(Window.partitionBy("topic").orderBy("since"))
+    return picked.select("topic", "since", until.alias("until"), "version", "schema_ddl")
+
+
 def ddl_catalog(spark: SparkSession, registry: DataFrame) -> DataFrame:
     """Parsed form of every distinct DDL text in the registry.
 

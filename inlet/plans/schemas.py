@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import io
 import sys
 from contextlib import redirect_stdout
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..catalog.tables import create_empty_table, table_schema
-from ..functions.json import parse_declared
+from ..functions.json import encode_json, parse_declared
 from ..functions.text import payload_text
 from ..operators import inference, registry
 from ..operators.messages import classify_messages, landed_events, parse_device_events, parse_lines
@@ -22,7 +23,7 @@ from ..sources import table_path
 from ..sources.folders import folder_lines
 from ..sources.topics import distinct_messages, read_topic_log, subscribe
 from ..streaming.evolving import EvolvingIngest
-from ..streaming.topic_tables import TopicTables
+from ..streaming.topic_tables import TopicTables, declared_fields
 from ..workspace import new_workspace
 from .guards import RefusalMissing, must_fail
 from .landing import device_events
@@ -68,6 +69,31 @@ def land_topics_by_registry(spark: SparkSession, data_dir: str, topics: tuple[st
     return job.landed()
 
 
+def messages_by_schema_in_force(spark: SparkSession, data_dir: str, topics: tuple[str, ...] = JSON_TOPICS) -> DataFrame:
+    """Read every JSON message by the schema that its topic had when the message was created.
+
+    ``fields`` lists the declared leaf paths that hold a value. Messages from
+    before the first registration have no version and no row.
+    """
+    periods = registry.schema_periods(_registry(spark, data_dir)).where(F.col("topic").isin(*topics)).collect()  # one row for each registration
+    messages = classify_messages(distinct_messages(subscribe(_log(spark, data_dir), list(topics)))).where("reason IS NULL")
+    version, ddl = F.lit(None).cast("int"), F.lit(None).cast("string")
+    for p in periods:
+        current = (F.col("topic") == p["topic"]) & (F.col("msg_ts") >= F.lit(p["since"]))
+        current = current & (F.col("msg_ts") < F.lit(p["until"])) if p["until"] else current
+        version, ddl = F.when(current, F.lit(p["version"])).otherwise(version), F.when(current, F.lit(p["schema_ddl"])).otherwise(ddl)
+    messages = messages.select("topic", "part_no", "msg_offset", "text", version.alias("version"), ddl.alias("_ddl"))
+    fields, row = F.array().cast("array<string>"), F.lit(None).cast("string")
+    for text in sorted({p["schema_ddl"] for p in periods}):
+        schema = StructType.fromDDL(text)
+        parsed = F.struct(*declared_fields(F.col("text"), schema))
+        value = lambda path, parsed=parsed: functools.reduce(lambda column, key: column.getField(key), path.split("."), parsed)
+        held = F.array_compact(F.array(*(F.when(value(path).isNotNull(), F.lit(path)) for path, _ in sorted(leaf_paths(schema)))))
+        chosen = F.col("_ddl") == text
+        fields, row = F.when(chosen, held).otherwise(fields), F.when(chosen, encode_json(parsed)).otherwise(row)
+    return messages.select("topic", "part_no", "msg_offset", "version", fields.alias("fields"), row.alias("row_json"))
+
+
 def load_json_with_preset_schema(spark: SparkSession, data_dir: str, folder: str = SAMPLES_FOLDER, schema: str = SAMPLES_DDL) -> DataFrame:
     """Load a folder's JSON lines into a table whose schema is known beforehand, keeping lines that don't fit."""
     lines = spark.read.parquet(table_path(data_dir, "landed_lines")).where(F.col("folder") == folder)

@@ -4,10 +4,11 @@ appends and inserts matched by column name.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -28,6 +29,16 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.set(key, before)
 
 
+def same_values(left: str, right: str, cols: list[str]) -> Column:
+    """Whether rows of two aliased sides agree in ``cols``, null being a value."""
+    return functools.reduce(lambda a, b: a & b, (F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in cols))
+
+
+def sql_text(value: str | None) -> str:
+    """A partition value in a SQL statement."""
+    return "'__HIVE_DEFAULT_PARTITION__'" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class PartitionCapExceeded(RuntimeError):
     """A dynamic-partition write would create more partitions than allowed."""
 
@@ -159,10 +170,7 @@ def land_batch_rows(
     spark.catalog.refreshTable(table)
     others = spark.table(table).where(F.col(batch_col) != batch).alias("o")
     touched = touched.alias("t")
-    same = F.lit(True)
-    for p in parts:
-        same = same & F.col(f"o.{p}").eqNullSafe(F.col(f"t.{p}"))
-    overwrite_batch_partitions(spark, others.join(touched, same, "left_semi").unionByName(aligned), table, cap=cap)
+    overwrite_batch_partitions(spark, others.join(touched, same_values("o", "t", parts), "left_semi").unionByName(aligned), table, cap=cap)
 
 
 def insert_by_name(spark: SparkSession, rows: DataFrame, table: str, by_position: bool = False) -> None:
