@@ -25,6 +25,8 @@ from inlet.llm.components import connected_components
 from inlet.llm.tables import join_groups, matching, read_table, text_slices, written
 
 WORDS = 5
+#: Texts are hashed together up to so many bytes; some forty bytes of memory are needed for each.
+SLICE_BYTES = 1 << 20
 #: Columns of more documents are handled apart from the others.
 WIDE_COLUMN = 32
 SKETCH_BITS = 1024
@@ -118,7 +120,7 @@ def set_keys(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, key, sketch``: the size of each document's set, 128 bits that name it, and its parities."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_slices(batches):
+        for ids, texts in text_slices(batches, SLICE_BYTES):
             sets = shingle_sets(texts)
             names = [np.array([s.sum(), _mix(s + _ODD[1]).sum()], np.uint64).tobytes() for s in sets]
             parities = pa.FixedSizeListArray.from_arrays(pa.array(np.frombuffer(b"".join(map(sketch, sets)), np.int64)), SKETCH_BITS // 64)
@@ -199,7 +201,7 @@ def _alike(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose whole sets have a similarity of 0.8 or more."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_slices(batches):
+        for ids, texts in text_slices(batches, SLICE_BYTES):
             found = shingle_sets(texts)
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             values = pa.array(np.concatenate(found).view(np.int64))

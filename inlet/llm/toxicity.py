@@ -27,7 +27,7 @@ SAMPLE_PER_LABEL = (6000, 1500)
 #: Documents from this score on are toxic.
 THRESHOLD = 0.7
 PREFIX_LENGTHS = (4, 5, 6)
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 300_000
 
 _NO_TERMS: frozenset[str] = frozenset()
 _letters = re.compile(r"[^\W\d_]+").findall
