@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from ..catalog.tables import quote
-from ..functions.json import encode_json, parse_exact, strict_whole_decimal
+from ..functions.json import encode_json, once, parse_exact, strict_whole_decimal
 from ..operators.messages import classify_messages
 from ..sinks.tables import replace_batch
 from ..sources.topics import MESSAGE_KEY, distinct_messages, stream_topic_log, subscribe
@@ -29,16 +29,19 @@ from .runner import run_available
 ORIGIN_DDL = "_message STRUCT<part_no: INT, msg_offset: BIGINT, version: INT>, ingest_batch STRING"
 
 
-def declared_fields(text: Column, schema: StructType) -> list[Column]:
-    """The declared fields of a JSON object; whole decimals only take whole numbers."""
-    parsed = parse_exact(text, schema)
-    columns = []
-    for field in schema.fields:
-        value = parsed.getField(field.name)
-        if isinstance(field.dataType, DecimalType) and field.dataType.scale == 0:
-            value, _ = strict_whole_decimal(text, field.name, value)
-        columns.append(value.alias(field.name))
-    return columns
+def declared_row(text: Column, schema: StructType) -> Column:
+    """Struct of the declared fields of a JSON object; whole decimals only take whole numbers."""
+
+    def strict(parsed: Column) -> Column:
+        columns = []
+        for field in schema.fields:
+            value = parsed.getField(field.name)
+            if isinstance(field.dataType, DecimalType) and field.dataType.scale == 0:
+                value, _ = strict_whole_decimal(text, field.name, value)
+            columns.append(value.alias(field.name))
+        return F.struct(*columns)
+
+    return once(parse_exact(text, schema), strict)
 
 
 @dataclass
@@ -77,7 +80,9 @@ class TopicTables:
             for topic, (version, schema) in self.schemas.items():
                 good = messages.where((F.col("topic") == topic) & F.col("reason").isNull())
                 origin = F.struct("part_no", "msg_offset", F.lit(version).alias("version")).alias("_message")
-                replace_batch(spark, good.select(*declared_fields(F.col("text"), schema), origin, tag.alias("ingest_batch")), self.tables[topic])
+                row = declared_row(F.col("text"), schema)
+                columns = [row.getField(c).alias(c) for c in schema.fieldNames()]
+                replace_batch(spark, good.select(*columns, origin, tag.alias("ingest_batch")), self.tables[topic])
         finally:
             messages.unpersist()
 

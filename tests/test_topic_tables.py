@@ -35,6 +35,14 @@ def test_numbers_keep_their_text(spark):
     assert {r.t: tuple(r.p) for r in rows.collect()} == texts
 
 
+def test_a_text_is_parsed_once_for_all_its_fields(spark):
+    schema = StructType.fromDDL("a STRING, b STRUCT<c: STRING, d: STRING, e: STRUCT<f: STRING>>")
+    rows = spark.createDataFrame([('{"b": {"c": 1.0}}',)], "t string").select(parse_exact(F.col("t"), schema).alias("p"))
+    assert rows.first().p.asDict(recursive=True) == {"a": None, "b": {"c": "1.0", "d": None, "e": None}}
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 2  # as declared, and with numbers as they were sent
+
+
 def test_failure_between_tables_loses_and_repeats_nothing(spark, monkeypatch):
     payloads = {
         "a": ['{"id": 1e3, "name": 12.50, "deep": {"x": null}}', '{"id": 9007199254740993.5, "name": "é"}', '{"id": 1} junk', '{"id": "7", "deep": 1}'],
