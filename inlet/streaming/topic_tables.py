@@ -80,9 +80,8 @@ class TopicTables:
             for topic, (version, schema) in self.schemas.items():
                 good = messages.where((F.col("topic") == topic) & F.col("reason").isNull())
                 origin = F.struct("part_no", "msg_offset", F.lit(version).alias("version")).alias("_message")
-                row = declared_row(F.col("text"), schema)
-                columns = [row.getField(c).alias(c) for c in schema.fieldNames()]
-                replace_batch(spark, good.select(*columns, origin, tag.alias("ingest_batch")), self.tables[topic])
+                rows = good.select(declared_row(F.col("text"), schema).alias("_row"), origin)
+                replace_batch(spark, rows.select("_row.*", "_message", tag.alias("ingest_batch")), self.tables[topic])
         finally:
             messages.unpersist()
 
