@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ WIDE_COLUMN = 32
 SKETCH_BITS = 1024
 #: The matrix is cut into blocks of about so many entries, each held by one task.
 BLOCK_SHINGLES = 4_000_000
+#: Documents of a wide column are compared in parts of about so many, two parts at a time.
+PART_DOCUMENTS = 2048
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -112,6 +115,37 @@ def _may_be_alike(a: str, b: str) -> Column:
     return (differ * 9 <= F.col(f"{a}.size") + F.col(f"{b}.size")) & _like_sized(F.col(f"{a}.size"), F.col(f"{b}.size"))
 
 
+def _crossing_pairs(table: pa.Table) -> pa.Table:
+    """Pairs (a, b) of different groups that may be alike, between two parts of a wide column or within one.
+
+    Pairs that also share an earlier one of their ``columns`` are left to that column.
+    """
+    column, one, other = (table[name][0].as_py() for name in ("column", "one", "other"))
+    part, doc, size, group = (table[name].to_numpy() for name in ("part", "doc", "size", "group_doc"))
+    sketches = pa.compute.list_flatten(table["sketch"]).to_numpy().view(np.uint64).reshape(len(doc), -1)
+    columns = pa.compute.list_flatten(table["columns"]).to_numpy()
+    rows = np.repeat(np.arange(len(doc)), pa.compute.list_value_length(table["columns"]).to_numpy())
+    names, place = np.unique(columns[columns < column], return_inverse=True)
+    earlier = np.zeros((len(doc), len(names)), bool)
+    earlier[rows[columns < column], place] = True
+    earlier = np.packbits(earlier, axis=1)
+
+    left, right = np.flatnonzero(part == one), np.flatnonzero(part == other)
+    found = [np.zeros((2, 0), np.int64)]
+    for start in range(0, len(left), 64):
+        some = left[start : start + 64]
+        differ = np.zeros((len(some), len(right)), np.uint16)
+        for a, b in zip(sketches[some].T, np.ascontiguousarray(sketches[right].T), strict=True):
+            differ += np.bitwise_count(a[:, None] ^ b)
+        a, b = np.nonzero(differ * np.uint16(9) <= size[some][:, None] + size[right])
+        a, b = some[a], right[b]
+        new = (group[a] != group[b]) & (10 * np.minimum(size[a], size[b]) >= 8 * np.maximum(size[a], size[b])) & ((one != other) | (doc[a] < doc[b]))
+        a, b = a[new], b[new]
+        new = ~(earlier[a] & earlier[b]).any(axis=1)
+        found.append(np.sort([doc[a[new]], doc[b[new]]], axis=0))
+    return pa.table(dict(zip("ab", np.concatenate(found, axis=1), strict=True)))
+
+
 def _like_sized(a: Column, b: Column) -> Column:
     return F.least(a, b) * 10 >= F.greatest(a, b) * 8
 
@@ -253,13 +287,13 @@ def link_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     must = F.greatest(F.floor(F.col("size") / 5) - 1, F.lit(1))
     members = members.withColumn("early", F.row_number().over(order) <= F.count("*").over(all_columns) - must + 1).where("early")
     members = members.withColumn("columns", F.collect_list("column").over(all_columns))
-    mixed = members.groupBy("column").agg(F.countDistinct("group_doc").alias("n")).where("n > 1").select("column")
-    members = members.join(mixed, "column", "left_semi").join(known("doc"), "doc")
-    left, right = (members.select("column", *(F.col(c).alias(f"{c}_{s}") for c in ("doc", "set_doc", "group_doc", "columns"))) for s in "ab")
-    other = (F.col("doc_a") < F.col("doc_b")) & (F.col("group_doc_a") != F.col("group_doc_b"))
-    once = F.array_min(F.array_intersect("columns_a", "columns_b")) == left["column"]  # a pair meets in one of its columns only
-    crossing = left.join(right, (left["column"] == right["column"]) & other & _may_be_alike("set_doc_a", "set_doc_b") & once)
-    rest = written(apart.union(crossing.select("doc_a", "doc_b")).distinct(), "other_pairs")
+    # all pairs of a column are compared, in parts, so that neither a task nor their number grows with its square at once
+    mixed = members.groupBy("column").agg(F.countDistinct("group_doc").alias("n"), F.ceil(F.count("*") / PART_DOCUMENTS).alias("parts")).where("n > 1")
+    members = members.join(mixed.select("column", "parts"), "column").join(sets.select(F.col("doc_id").alias("doc"), "sketch"), "doc")
+    members = members.withColumn("part", F.expr("pmod(xxhash64(doc), parts)")).withColumn("with", F.explode(F.expr("sequence(0L, parts - 1)")))
+    members = members.select("column", F.least("part", "with").alias("one"), F.greatest("part", "with").alias("other"), "part", "doc", "size", "group_doc", "sketch", "columns")
+    crossing = members.groupBy("column", "one", "other").applyInArrow(_crossing_pairs, "a long, b long")
+    rest = written(apart.union(crossing).distinct(), "other_pairs")
     return groups if rest.isEmpty() else connected_components(links.union(_alike(rest, docs)))
 
 

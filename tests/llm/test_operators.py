@@ -78,6 +78,34 @@ def test_ngram_join_equals_all_pairs(spark):
     assert got == near_components(texts)
 
 
+def test_ngram_join_compares_common_columns_in_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "PART_DOCUMENTS", 40)
+    pick = random.Random(12)
+    texts = []
+    for _ in range(300):  # copies with so many edits that few are alike, but all share columns
+        words = [f"w{i}" for i in range(120)]
+        for _ in range(pick.randint(1, 5)):
+            words[pick.randrange(120)] = f"e{pick.random()}"
+        texts.append(" ".join(words))
+    splits = {"skewedPartitionThresholdInBytes": "1k", "skewedPartitionFactor": "1"}
+    settings = {f"spark.sql.adaptive.skewJoin.{k}": v for k, v in splits.items()} | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    context, group = spark.sparkContext, "common columns"
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        context.setJobGroup(group, group)
+        got = sorted(tuple(r) for r in ngram_join.near_duplicates(frame(spark, texts)).collect())
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert got == near_components(texts)
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup(group) for s in status.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) < 100
+
+
 def test_byte_bpe_equals_tiktoken_and_decodes_back(spark):
     import tiktoken
 
