@@ -63,15 +63,19 @@ def _segment_key(line: Column, frame: Column, start: Column, end: Column, longer
     return F.xxhash64(frame, start, end, F.substring(line, F.lit(1), start), rest)
 
 
-def _segments(line: str) -> Column:
-    """The halves where an edit may lie, in lines as long as this one and in lines one character shorter."""
+def _segments(line: str, *fields: str) -> Column:
+    """The halves where an edit may lie, in lines as long as this one and in lines one character shorter.
+
+    Each has the given ``fields``, or else all of them.
+    """
     parts = []
     for longer in (0, 1):
         frame = F.length(line) - longer
         half = F.floor(frame / 2).cast("int")
         for start, end in ((F.lit(0), half), (half, frame)):
             key = _segment_key(F.col(line), frame, start, end, F.lit(longer))
-            parts.append(F.struct(F.lit(longer).alias("longer"), frame.alias("frame"), start.alias("start"), end.alias("end"), key.alias("key")))
+            found = {"longer": F.lit(longer), "frame": frame, "start": start, "end": end, "key": key}
+            parts.append(F.struct(*(found[field].alias(field) for field in fields or found)))
     return F.array(*parts)
 
 
@@ -130,7 +134,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lines = docs.select(id_col, F.posexplode(F.split(text_col, "\n")).alias("_place", "_line")).select(id_col, "_place", line.alias("line"))
     long = F.length("line") >= MIN_CHARS
     lines = lines.where(long | F.col("line").rlike(SENTENCE)).withColumn("id", F.unhex(F.md5("line")))
-    segments = F.when(long, F.transform(_segments("line"), lambda s: F.struct(s["key"], s["longer"])))  # none: only equal lines count
+    segments = F.when(long, _segments("line", "key", "longer"))  # none: only equal lines count
     thin = written(lines.select(id_col, "_place", "id", segments.alias("segments")), "lines")
 
     keyed = thin.select("id", F.inline("segments").alias("key", "longer")).distinct()

@@ -152,6 +152,19 @@ def test_line_dedup_drops_equal_short_sentences(spark):
     assert [r.text for r in rows] == [texts[0], "今天天气不好。\nSee you soon!\n}\nYes.\nMenu one"]
 
 
+def test_line_dedup_computes_line_keys_in_compiled_code(spark, monkeypatch):
+    plans, write = {}, line_dedup.written
+
+    def seen(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, label)
+
+    monkeypatch.setattr(line_dedup, "written", seen)
+    line_dedup.drop_repeated_lines(frame(spark, ["a line that is long enough"] * 2))
+    assert "xxhash64" in plans["lines"]
+    assert "lambda" not in plans["lines"]  # Spark interprets lambda functions row by row
+
+
 @pytest.mark.parametrize("edits", [1, 2])
 def test_bit_parallel_distance(spark, edits):
     pick = random.Random(4)
