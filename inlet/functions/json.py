Messages by schema in force (messages_by_schema_in_force): parse numbers as sent for text fields only

Symptom: Reading messages by their schema took far more CPU than parsing JSON needs.
Evidence: Of 223 CPU seconds for 1.5 million messages, 216 went into the stage that parses them. parse_exact parsed the text with quoted numbers against the whole schema, where a quoted number fits no numeric field and each misfit costs an exception, and it quoted the numbers twice for each text.
Fix: The second parse asks only for the STRING fields, the only ones it is used for, and numbers are quoted once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1442 -> 782 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 86 -> 45 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6046 -> 4196 s, shuffle 6.14 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 3.36 GB, longest task 66 -> 48 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1173 -> 915 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 69 -> 54 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -97,26 +97,43 @@ def numbers_as_text(text: Column) -> Column:
     return F.regexp_replace(text, rf'(?s)\G((?:[^"0-9-]++|{string})*+)(-?[0-9][0-9.eE+-]*+)', '$1"$2"')
 
 
+def text_fields(schema: StructType) -> StructType:
+    """The STRING fields of a schema, within the structs that they are in."""
+    found = StructType()
+    for field in schema.fields:
+        if isinstance(field.dataType, StringType):
+            found.add(field)
+        elif isinstance(field.dataType, StructType) and (inner := text_fields(field.dataType)).fields:
+            found.add(field.name, inner)
+    return found
+
+
 def parse_exact(text: Column, schema: StructType) -> Column:
     """``parse_declared``, but numbers given for STRING fields keep the text that was sent.
 
     Spark reads such a number as a double first, which turns 1.50 into 1.5.
+    The text with numbers in quotes is therefore parsed too, but only for the
+    STRING fields: a quoted number fits no other type, and each misfit costs
+    more than the parse.
     """
     t = strip_bom(text)
 
-    def merged(parsed: Column, quoted: Column, struct: StructType) -> list[Column]:
+    def merged(parsed: Column, quoted: Column, struct: StructType, texts: StructType) -> list[Column]:
         fields = []
         for field in struct.fields:
             value, as_sent = parsed.getField(field.name), quoted.getField(field.name)
             if isinstance(field.dataType, StructType):
-                value = F.when(value.isNotNull(), F.struct(*merged(value, as_sent, field.dataType)))
+                inner = texts[field.name].dataType if field.name in texts.names else StructType()
+                value = F.when(value.isNotNull(), F.struct(*merged(value, as_sent, field.dataType, inner)))
             elif isinstance(field.dataType, StringType):
                 value = F.when(value.rlike(r"\A[\[{]"), value).otherwise(F.coalesce(as_sent, value))
             fields.append(value.alias(field.name))
         return fields
 
-    both = F.struct(parse_declared(t, schema).alias("parsed"), parse_declared(numbers_as_text(t), schema).alias("as_sent"))
-    return once(both, lambda b: F.struct(*merged(b.getField("parsed"), b.getField("as_sent"), schema)))
+    texts = text_fields(schema)
+    as_sent = F.from_json(numbers_as_text(t), with_corrupt_field(texts), PERMISSIVE)
+    both = F.struct(parse_declared(t, schema).alias("parsed"), as_sent.alias("as_sent"))
+    return once(both, lambda b: F.struct(*merged(b.getField("parsed"), b.getField("as_sent"), schema, texts)))
 
 
 def is_whole_number(text: Column) -> Column:

@@ -43,6 +43,24 @@ def test_a_text_is_parsed_once_for_all_its_fields(spark):
     assert plan.count("from_json") == 2  # as declared, and with numbers as they were sent
 
 
+def test_only_text_fields_are_parsed_again_for_numbers_as_sent(spark):
+    # made-up JSON, some of it deliberately not fitting
+    texts = {
+        '{"n": 1, "s": 1.50, "b": {"m": 2.5, "t": 3.0}, "c": {"k": 4}}': (1, "1.50", (2.5, "3.0"), (4,)),
+        '{"n": "1", "s": null, "b": {"m": "2", "t": "3"}, "c": 5}': (None, None, (None, "3"), None),
+        '{"b": {}}': (None, None, (None, None), None),
+        "": None,
+        None: None,
+    }
+    schema = StructType.fromDDL("n BIGINT, s STRING, b STRUCT<m: DOUBLE, t: STRING>, c STRUCT<k: BIGINT>")
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_exact(F.col("t"), schema).alias("p"))
+    found = {r.t: r.p for r in rows.collect()}
+    assert {t: found[t] for t in texts if texts[t]} == {t: p for t, p in texts.items() if p}
+    assert all(found[t] == (None,) * 4 for t in texts if not texts[t])
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("LongType"), plan.count("DoubleType"), plan.count("regexp_replace")) == (2, 1, 1)
+
+
 def test_failure_between_tables_loses_and_repeats_nothing(spark, monkeypatch):
     payloads = {
         "a": ['{"id": 1e3, "name": 12.50, "deep": {"x": null}}', '{"id": 9007199254740993.5, "name": "é"}', '{"id": 1} junk', '{"id": "7", "deep": 1}'],
