Catalog requests (catalog_request_outcomes): parse each member message once per use

Symptom: Filling tables from member profiles took about as much CPU as filling them from five times as many device events.
Evidence: Of 139 CPU seconds in tasks over 1.5 million messages, 57 went into the stage that parses 0.2 million member messages. Spark copies the parsed fields' expressions into the filter on them, and there shape and id each repeated the parses they rest on, 14 in all.
Fix: parse_members computes all fields of a message in one expression, so the filter holds it once for each field it tests. Ids written as plain digits are known to be whole without taking them apart.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1206 -> 853 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 43 -> 34 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4542 -> 3415 s, shuffle 8.05 -> 8.05 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 4.91 GB, longest task 141 -> 49 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1171 -> 905 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 39 -> 37 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -147,23 +147,24 @@ def is_whole_number(text: Column) -> Column:
         # places after the decimal point that hold something other than zero
         return (digits != "") & ((significant == 0) | (F.length(part(2)) - exponent - (F.length(digits) - significant) <= 0))
 
-    return once(text, whole)
+    return once(text, lambda number: number.rlike(r"\A-?\d+\z") | whole(number))
 
 
-def strict_whole_decimal(text: Column, field: str, lenient_value: Column) -> tuple[Column, Column]:
-    """Value and fit flag of a JSON number field that must be a whole number.
+def strict_whole_decimal(text: Column, field: str, lenient_value: Column) -> Column:
+    """Struct of a JSON number field that must be a whole number: its ``value``, and whether it is ``absent``.
 
     ``lenient_value`` is what ``from_json`` produced for the field as
-    DECIMAL(38,0). The field fits when it is absent or JSON null, or when it is
-    a JSON number (not text) whose value is whole and has at most 38 digits.
-    Returns ``(value or null, fits)``.
+    DECIMAL(38,0). The value is null unless the field is a JSON number (not
+    text) that is whole and has at most 38 digits. JSON null counts as absent.
     """
     t = strip_bom(text)
     is_number = F.from_json(t, f"`{field}` DOUBLE").getField(field).isNotNull()
-    as_text = F.from_json(numbers_as_text(t), f"`{field}` STRING").getField(field)
-    whole = lenient_value.isNotNull() & is_number & F.coalesce(is_whole_number(as_text), F.lit(False))
-    fits = as_text.isNull() | whole
-    return F.when(whole, lenient_value), fits
+
+    def checked(as_text: Column) -> Column:
+        value = F.when(lenient_value.isNotNull() & is_whole_number(as_text) & is_number, lenient_value)
+        return F.struct(value.alias("value"), as_text.isNull().alias("absent"))
+
+    return once(F.from_json(numbers_as_text(t), f"`{field}` STRING").getField(field), checked)
 
 
 def encode_json(struct_col: Column) -> Column:

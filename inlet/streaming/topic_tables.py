@@ -37,7 +37,7 @@ def declared_row(text: Column, schema: StructType) -> Column:
         for field in schema.fields:
             value = parsed.getField(field.name)
             if isinstance(field.dataType, DecimalType) and field.dataType.scale == 0:
-                value, _ = strict_whole_decimal(text, field.name, value)
+                value = strict_whole_decimal(text, field.name, value).getField("value")
             columns.append(value.alias(field.name))
         return F.struct(*columns)
 

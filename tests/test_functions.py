@@ -72,6 +72,17 @@ def test_member_id_must_be_a_whole_json_number(spark):
     ]
 
 
+def test_a_filter_on_parsed_members_adds_one_parse_for_each_field(spark):
+    # made-up member messages for the test, one sent twice
+    texts = [b'{"name":"a","id":12,"address":"x"}'] * 2 + [b'{"name":"b","id":1.0e1}', b'{"id":"13"}', b'{"id":null,"name":7}', b'{"id":14', b" ", None]
+    parsed = parse_members(spark.createDataFrame([(t,) for t in texts], "msg_value binary"))
+    good = parsed.where(~F.col("is_bad") & F.col("id").isNotNull()).select("name", "id", "address")
+    assert sorted(tuple(r) for r in good.collect()) == [("a", Decimal(12), "x"), ("a", Decimal(12), "x"), ("b", Decimal(10), None)]
+    assert [r["shape"] for r in parsed.collect()] == ["object"] * 5 + ["malformed", "empty", None]
+    parses, with_filter = (df._jdf.queryExecution().optimizedPlan().toString().count("from_json") for df in (parsed, good))
+    assert (parses, with_filter) == (4, 3 * 4)  # the filter repeats the expression for is_bad and for id, and no more
+
+
 def test_csv_records(spark):
     # made-up CSV member records for the test
     rows = [('"Doe, J",123,"say ""hi"""',), ("name,id,address",), ("a,1.5,b",), ("only",), ("x,,y,extra",)]
